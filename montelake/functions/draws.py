@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 _SCALE = float(2 ** 52)
 
 
-def keyed_uniform(key: Column | str, name: str, seed: int = 42) -> Column:
-    """A uniform draw in [0, 1) determined by ``seed``, ``name`` and ``key``."""
+def keyed_uniform(key: Column | str, name: str, seed: int | Column = 42) -> Column:
+    """A uniform draw in [0, 1) determined by ``seed``, ``name`` and ``key``.
+
+    ``seed`` may be a column (one seed per row); a null seed gives a null draw.
+    """
     key = F.col(key) if isinstance(key, str) else key
-    text = F.concat(F.lit(f"{seed}:{name}:"), key.cast("string"))
+    if isinstance(seed, Column):
+        text = F.concat(seed.cast("string"), F.lit(f":{name}:"), key.cast("string"))
+    else:
+        text = F.concat(F.lit(f"{seed}:{name}:"), key.cast("string"))
     digits = F.substring(F.md5(text), 1, 13)
     return F.conv(digits, 16, 10).cast("long") / F.lit(_SCALE)
 

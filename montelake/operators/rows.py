@@ -67,5 +67,8 @@ def python_predicate(fn: Callable, vectorized: bool = False, deterministic: bool
 def keep_rows_python(df: DataFrame, fn: Callable, columns, vectorized: bool = False,
                      deterministic: bool = True) -> DataFrame:
     """Rows for which the user function of ``columns`` returns True, run on the workers."""
+    from montelake.workspace import ship_package
+
+    ship_package(df.sparkSession)
     pred = python_predicate(fn, vectorized=vectorized, deterministic=deterministic)
     return df.where(pred(*[F.col(c) for c in columns]))
