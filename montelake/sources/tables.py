@@ -148,13 +148,36 @@ def overwrite_table(df: DataFrame, table: Table, overwrite_schema: bool = False)
     return table
 
 
-def _swap_in(df: DataFrame, table: Table, replace: bool) -> None:
-    spark = df.sparkSession
+def _token() -> str:
+    return f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+
+
+def _staging_for(spark: SparkSession, table: Table, token: str):
     fs, target = _fs_and_path(spark, table.path.rstrip("/"))
-    parent, name = target.getParent(), target.getName()
     jvm = _jvm(spark)
-    token = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    staging = jvm.org.apache.hadoop.fs.Path(parent, f"_{name}.staging-{token}")
+    return fs, target, jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{target.getName()}.staging-{token}")
+
+
+def _place(spark: SparkSession, fs, staged, target, token: str, table: Table) -> None:
+    """Move a fully written staging directory into the table's place."""
+    jvm = _jvm(spark)
+    if fs.exists(target):
+        kept = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{target.getName()}.replaced-{token}")
+        if not fs.rename(target, kept):
+            raise OSError(f"could not move the previous version of {table.path} aside")
+        if not fs.rename(staged, target):
+            fs.rename(kept, target)
+            raise OSError(f"could not move the new version of {table.path} in place")
+    else:
+        fs.mkdirs(target.getParent())
+        if not fs.rename(staged, target):
+            raise OSError(f"could not move the new table into {table.path}")
+
+
+def _swap_in(df: DataFrame, table: Table, replace: bool) -> None:
+    spark = df.sparkSession
+    token = _token()
+    fs, target, staging = _staging_for(spark, table, token)
     try:
         df.write.format(table.fmt).options(**table.options).mode("errorifexists").save(
             staging.toString()
@@ -163,15 +186,57 @@ def _swap_in(df: DataFrame, table: Table, replace: bool) -> None:
         if fs.exists(staging):
             fs.delete(staging, True)  # our own staging directory from this call
         raise
-    if replace and fs.exists(target):
-        kept = jvm.org.apache.hadoop.fs.Path(parent, f"_{name}.replaced-{token}")
-        if not fs.rename(target, kept):
-            raise OSError(f"could not move the previous version of {table.path} aside")
-        if not fs.rename(staging, target):
-            fs.rename(kept, target)
-            raise OSError(f"could not move the new version of {table.path} in place")
-    elif not fs.rename(staging, target):
-        raise OSError(f"could not move the new table into {table.path}")
+    _place(spark, fs, staging, target, token, table)
+
+
+def overwrite_split(df: DataFrame, reason: str, clean: Table, quarantine: Table,
+                    overwrite_schema: bool = False) -> None:
+    """Replace two tables from one pass over ``df``.
+
+    Rows whose ``reason`` is null replace ``clean`` (without the reason
+    column); the others replace ``quarantine``, stored partitioned by reason.
+    The data is computed and written once, partitioned by ``reason``, and the
+    partition directories are then moved into place, so an expensive input
+    (a deduplicating shuffle, say) is never evaluated twice.
+    """
+    spark = df.sparkSession
+    if clean.fmt != "parquet" or quarantine.fmt != "parquet":
+        raise FormatUnavailableError("split overwrite writes Parquet tables")
+    clean_df, quarantine_df = df.drop(reason), df
+    for table, part in ((clean, clean_df), (quarantine, quarantine_df)):
+        stored = _stored_schema(spark, table)
+        if stored is not None and not overwrite_schema:
+            check_schema(stored, _reorder_partition_last(part, reason) if table is quarantine else part.schema)
+    token = _token()
+    fs, _, staging = _staging_for(spark, quarantine, token)
+    try:
+        df.write.mode("errorifexists").partitionBy(reason).parquet(staging.toString())
+    except BaseException:
+        if fs.exists(staging):
+            fs.delete(staging, True)  # our own staging directory from this call
+        raise
+    jvm = _jvm(spark)
+    default = jvm.org.apache.hadoop.fs.Path(staging, f"{reason}=__HIVE_DEFAULT_PARTITION__")
+    cfs, ctarget, cstaging = _staging_for(spark, clean, token)
+    if fs.exists(default):
+        if not fs.rename(default, cstaging):
+            raise OSError("could not move the clean rows out of the staging directory")
+    else:
+        clean_df.limit(0).write.parquet(cstaging.toString())
+    has_parts = any(st.isDirectory() for st in fs.listStatus(staging))
+    if not has_parts:
+        q_empty = jvm.org.apache.hadoop.fs.Path(staging.getParent(), f"{staging.getName()}-empty")
+        ordered = [c for c in quarantine_df.columns if c != reason] + [reason]
+        quarantine_df.select(*ordered).limit(0).write.parquet(q_empty.toString())
+        staging = q_empty
+    _place(spark, cfs, cstaging, ctarget, token, clean)
+    _, qtarget = _fs_and_path(spark, quarantine.path.rstrip("/"))
+    _place(spark, fs, staging, qtarget, token, quarantine)
+
+
+def _reorder_partition_last(df: DataFrame, column: str) -> StructType:
+    fields = [f for f in df.schema.fields if f.name != column] + [df.schema[column]]
+    return StructType(fields)
 
 
 def append_table(df: DataFrame, table: Table) -> Table:
