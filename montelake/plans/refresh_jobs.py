@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from montelake.functions.draws import keyed_uniform
 from montelake.functions.geometry import squared_norm
 from montelake.operators.aggregates import estimate_proportion
-from montelake.plans.estimates import load, run_estimates
+from montelake.plans.estimates import RUN_ESTIMATES_SQL, load, run_estimates
 from montelake.plans.pipeline import (
     RefreshTargets, StageFailed, land, publish, refine, refresh, resume_refresh,
 )
@@ -137,6 +137,10 @@ def lineitem_return_share_refresh(spark: SparkSession, data_dir: str, as_of=RETU
     return refresh(spark, compute, targets, as_of=as_of)
 
 
+SILVER_REFINE_ESTIMATES_SQL = f"""
+SELECT *, DATE '{ESTIMATES_AS_OF}' AS processing_date FROM ({RUN_ESTIMATES_SQL})
+"""
+
 LINEITEM_RETURN_SHARE_REFRESH_SQL = """
 SELECT count(*) AS n_rows, count(*) FILTER (WHERE l_returnflag = 'R') AS n_hits,
        CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE l_returnflag = 'R')) / count(*) END AS estimate,

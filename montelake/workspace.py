@@ -23,6 +23,12 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if sc.master.startswith("local"):
+        # single-machine mode: every executor shares this machine's disk
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="montelake-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "no shared checkpoint directory: set spark.checkpoint.dir for the cluster"
     )
