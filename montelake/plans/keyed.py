@@ -156,3 +156,55 @@ def bootstrap_intervals(estimates: DataFrame, resamples: int = 2000, level: floa
 def bootstrap_run_ci_query(spark: SparkSession, data_dir: str) -> DataFrame:
     trials, runs = load(spark, data_dir, "trials", "sim_runs")
     return bootstrap_intervals(run_estimates(trials, runs))
+
+
+def _keyed_draw_sql(name: str, key: str) -> str:
+    return f"(('0x' || substr(md5('42:{name}:' || CAST({key} AS VARCHAR)), 1, 13))::BIGINT / 4503599627370496.0)"
+
+
+_KEYED_POINTS_SQL = f"""
+SELECT trial_id, {_keyed_draw_sql('x', 'trial_id')} AS x, {_keyed_draw_sql('y', 'trial_id')} AS y
+FROM (SELECT DISTINCT trial_id FROM trials WHERE trial_id IS NOT NULL)
+"""
+
+KEYED_DRAW_PARTITION_INVARIANCE_SQL = f"""
+WITH p AS ({_KEYED_POINTS_SQL}),
+a AS (SELECT count(*) AS n_trials, count(*) FILTER (WHERE x * x + y * y < 1) AS n_hits FROM p)
+SELECT parts.partitions, n_trials, n_hits, 4.0 * n_hits / n_trials AS estimate
+FROM a, (VALUES (1), (7), (200)) parts(partitions)
+"""
+
+SAMPLE_SIZE_SWEEP_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER (ORDER BY trial_id) AS rn, x * x + y * y < 1 AS hit FROM ({_KEYED_POINTS_SQL})),
+t AS (SELECT count(*) AS big_n FROM p),
+sizes AS (SELECT s AS n FROM (VALUES (1000), (10000), (100000), (1000000)) v(s), t WHERE s < big_n
+          UNION SELECT big_n FROM t WHERE big_n > 0),
+h AS (SELECT sizes.n, count(*) FILTER (WHERE p.hit) AS n_hits FROM sizes JOIN p ON p.rn <= sizes.n GROUP BY sizes.n)
+SELECT n::BIGINT AS n_trials, n_hits, 4.0 * n_hits / n AS estimate, abs(4.0 * n_hits / n - pi()) AS abs_error,
+       4.0 * sqrt((n_hits / n) * (1 - n_hits / n) / n) AS se
+FROM h
+"""
+
+ITERATIVE_PRECISION_ESTIMATE_SQL = f"""
+WITH p AS (SELECT ((row_number() OVER (ORDER BY trial_id) - 1) // 100000 + 1)::INT AS iteration,
+                  x * x + y * y < 1 AS hit FROM ({_KEYED_POINTS_SQL})),
+b AS (SELECT iteration, count(*) AS n, count(*) FILTER (WHERE hit) AS h FROM p GROUP BY iteration),
+c AS (SELECT iteration, sum(n) OVER (ORDER BY iteration) AS n_trials, sum(h) OVER (ORDER BY iteration) AS n_hits FROM b),
+s AS (SELECT iteration, n_trials::BIGINT AS n_trials, n_hits::BIGINT AS n_hits, 4.0 * n_hits / n_trials AS estimate,
+             4.0 * sqrt((n_hits / n_trials) * (1 - n_hits / n_trials) / n_trials) AS se FROM c),
+stop AS (SELECT coalesce(min(iteration) FILTER (WHERE se <= 0.001), max(iteration)) AS stop FROM s)
+SELECT s.* FROM s, stop WHERE s.iteration <= stop.stop
+"""
+
+KEYED_SAMPLE_ESTIMATE_SQL = """
+WITH v AS (SELECT DISTINCT trial_id, run_id, x, y FROM trials
+           WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)
+             AND x >= 0 AND x < 1 AND y >= 0 AND y < 1
+             AND (('0x' || substr(md5('42:sample:' || CAST(trial_id AS VARCHAR)), 1, 13))::BIGINT
+                  / 4503599627370496.0) < 0.01),
+p AS (SELECT run_id, coalesce(radius, 1.0) AS r,
+             coalesce(scale, 4.0 / (coalesce(radius, 1.0) * coalesce(radius, 1.0))) AS s FROM sim_runs)
+SELECT v.run_id, count(*) AS n_sampled, count(*) FILTER (WHERE x * x + y * y < r * r) AS n_hits,
+       any_value(s) * count(*) FILTER (WHERE x * x + y * y < r * r) / count(*) AS estimate
+FROM v JOIN p ON v.run_id = p.run_id GROUP BY v.run_id
+"""
