@@ -55,7 +55,7 @@ def run_parameters(runs: DataFrame, extra: list[str] | None = None) -> DataFrame
     return runs.select(
         "run_id",
         r.alias("radius"),
-        F.coalesce(F.col("scale"), F.lit(4.0) / (r * r)).alias("scale"),
+        F.coalesce(F.col("scale"), F.try_divide(F.lit(4.0), r * r)).alias("scale"),
         *(extra or []),
     )
 
@@ -124,8 +124,8 @@ def standard_errors(estimates: DataFrame) -> DataFrame:
     p = F.col("n_hits") / n
     se = F.col("scale") * F.sqrt(p * (F.lit(1.0) - p) / n)
     p0 = F.lit(PI) * F.col("radius") * F.col("radius") / F.lit(4.0)
-    z = (F.col("pi_estimate") - F.col("scale") * p0) / (
-        F.col("scale") * F.sqrt(p0 * (F.lit(1.0) - p0) / n))
+    z = F.try_divide(F.col("pi_estimate") - F.col("scale") * p0,
+                     F.col("scale") * F.sqrt(p0 * (F.lit(1.0) - p0) / n))
     return (estimates
             .withColumn("se", se)
             .withColumn("z", z)

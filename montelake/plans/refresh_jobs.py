@@ -161,7 +161,7 @@ def simulate_pi(runs: DataFrame, run_id: int) -> DataFrame:
     r = F.coalesce(F.col("radius"), F.lit(1.0))
     req = runs.where(F.col("run_id") == run_id).select(
         "run_id", "requested_trials", "seed", r.alias("r"),
-        F.coalesce(F.col("scale"), F.lit(4.0) / (r * r)).alias("s"),
+        F.coalesce(F.col("scale"), F.try_divide(F.lit(4.0), r * r)).alias("s"),
     )
     points = expand_ranges(req, "requested_trials", ["run_id", "seed", "r", "s"])
     seeded = F.col("seed").isNotNull()
