@@ -85,3 +85,13 @@ def test_name_normalization(spark):
     rows = df.select(normalized_key("w").alias("k"), trimmed_lower("w").alias("t")).collect()
     assert [r.k for r in rows] == ["node-a/exec-1", None, None, "x"]
     assert [r.t for r in rows] == ["node-a/exec-1", "", None, "x"]
+
+
+def test_scale_settings_grow_with_the_input():
+    from montelake.tuning import scale_conf
+
+    small = scale_conf(10 * 2**20, total_cores=8)
+    big = scale_conf(100 * 2**40, total_cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
