@@ -4,7 +4,8 @@ import pytest
 
 from oracle import assert_same_rows, duck
 from montelake.plans import (
-    diagnostics, estimates, keyed, lake_audit, landing, orchestration, refresh_jobs, runs, secrets, table_jobs,
+    diagnostics, estimates, keyed, lake_audit, landing, orchestration, quality, refresh_jobs, runs, secrets,
+    table_jobs,
 )
 from montelake.streaming import jobs as stream_jobs
 
@@ -27,6 +28,9 @@ CASES = [
     (diagnostics.run_completeness_query, diagnostics.RUN_COMPLETENESS_SQL),
     (diagnostics.partition_completeness_query, diagnostics.PARTITION_COMPLETENESS_SQL),
     (diagnostics.seed_reuse_detection_query, diagnostics.SEED_REUSE_DETECTION_SQL),
+    (quality.quarantine_summary_query, quality.QUARANTINE_SUMMARY_SQL),
+    (quality.worker_daily_drift_query, quality.WORKER_DAILY_DRIFT_SQL),
+    (quality.bronze_landing_lag_query, quality.BRONZE_LANDING_LAG_SQL),
     (keyed.keyed_draw_partition_invariance_query, keyed.KEYED_DRAW_PARTITION_INVARIANCE_SQL),
     (keyed.sample_size_sweep_query, keyed.SAMPLE_SIZE_SWEEP_SQL),
     (keyed.iterative_precision_estimate_query, keyed.ITERATIVE_PRECISION_ESTIMATE_SQL),
