@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,10 +41,11 @@ def nearest_rank_quantiles(df: DataFrame, group_by: list[str], value: str,
     for q in quantiles.values():
         probes += [max(q - eps, 0.0), min(q + eps, 1.0)]
     base = df.select(*group_by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    # one small row per group, read by the size check and twice by the plan: keep it
     stats = base.groupBy(*group_by).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_v", probes, accuracy).alias("_p"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     joined = join_lookup(base, stats, group_by)
     below = joined.groupBy(*group_by).agg(
         *[F.count_if(F.col("_v") < F.col("_p")[2 * i]).alias(f"_below{i}") for i in range(len(names))]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from montelake.functions.geometry import squared_norm
 from montelake.operators.ordering import running_totals, with_positions
 from montelake.plans.estimates import PI, hit, load, run_estimates, run_parameters, valid_distinct_trials
 from montelake.operators.joins import join_lookup
-from montelake.workspace import cut_lineage, ship_package
+from montelake.workspace import ship_package
 
 SEED = 42
 
@@ -40,7 +41,9 @@ def _estimate_cols(n, h):
 
 def keyed_draw_partition_invariance(trials: DataFrame, partition_counts=(1, 7, 200)) -> DataFrame:
     """The keyed simulation run at several partition counts; every row agrees."""
-    ids = cut_lineage(trials.select("trial_id").where(F.col("trial_id").isNotNull()).distinct())
+    # the distinct ids are read once per partition count: keep them instead of recomputing the dedup
+    ids = (trials.select("trial_id").where(F.col("trial_id").isNotNull()).distinct()
+           .persist(StorageLevel.MEMORY_AND_DISK))
     x, y = keyed_uniform("trial_id", "x", SEED), keyed_uniform("trial_id", "y", SEED)
     runs = []
     for p in partition_counts:
