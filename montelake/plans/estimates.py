@@ -36,11 +36,18 @@ def load(spark: SparkSession, data_dir: str, *names: str):
 
 
 def distinct_trials(trials: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per trial_id; repeated deliveries are identical, so any copy will do."""
+    """One row per trial_id.
+
+    Rows sharing a trial_id are identical copies, so deduplicating the
+    projected rows as a whole is the same as keeping one row per trial_id;
+    it keeps the work in a hash aggregate (no first-value buffers, which fall
+    back to a sort for string columns), and the shuffle still spreads by
+    trial, whatever the size of the largest run.
+    """
     cols = columns or trials.columns
     if "trial_id" not in cols:
         cols = ["trial_id", *cols]
-    return trials.select(*cols).dropDuplicates(["trial_id"])
+    return trials.select(*cols).distinct()
 
 
 def valid_distinct_trials(trials: DataFrame, extra: list[str] | None = None) -> DataFrame:
