@@ -46,6 +46,22 @@ FROM trials
 """
 
 
+def column_arithmetic_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line item prices after discount and after tax, in double precision and in that order."""
+    items = load(spark, data_dir, "lineitem").select(
+        "l_orderkey", "l_linenumber", "l_extendedprice", "l_discount", "l_tax")
+    disc = F.col("l_extendedprice") * (F.lit(1.0) - F.col("l_discount"))
+    return derive(items, {"disc_price": disc, "charge": disc * (F.lit(1.0) + F.col("l_tax"))})
+
+
+COLUMN_ARITHMETIC_SQL = """
+SELECT l_orderkey, l_linenumber, l_extendedprice, l_discount, l_tax,
+       l_extendedprice * (1.0 - l_discount) AS disc_price,
+       l_extendedprice * (1.0 - l_discount) * (1.0 + l_tax) AS charge
+FROM lineitem
+"""
+
+
 def count_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored trial rows, repeats included."""
     return count_rows(load(spark, data_dir, "trials"))

@@ -53,6 +53,7 @@ CASES = [
     (table_jobs.filter_rows_query, table_jobs.FILTER_ROWS_SQL),
     (table_jobs.derive_columns_query, table_jobs.DERIVE_COLUMNS_SQL),
     (table_jobs.count_rows_query, table_jobs.COUNT_ROWS_SQL),
+    (table_jobs.column_arithmetic_query, table_jobs.COLUMN_ARITHMETIC_SQL),
     (table_jobs.estimate_proportion_query, table_jobs.ESTIMATE_PROPORTION_SQL),
     (table_jobs.grouped_proportion_estimate_query, table_jobs.GROUPED_PROPORTION_ESTIMATE_SQL),
     (table_jobs.within_radius_query, table_jobs.WITHIN_RADIUS_SQL),
