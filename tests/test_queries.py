@@ -107,7 +107,7 @@ def test_query_on_tables_with_nulls_and_repeats(spark, odd_dir, duck_odd, query,
     assert_same_rows(query(spark, odd_dir), duck_odd, sql)
 
 
-def test_published_fixture_values(spark, sf0001, sf001):
+def test_known_values(spark, sf0001, sf001):
     r = table_jobs.estimate_proportion_query(spark, sf0001).first()
     assert (r.n_rows, r.n_hits, r.estimate) == (6000, 1968, 0.328)
     served = refresh_jobs.lineitem_return_share_refresh(spark, sf001).first()
@@ -116,3 +116,8 @@ def test_published_fixture_values(spark, sf0001, sf001):
     assert table_jobs.events_keyed_radius_query(spark, sf001).count() == 7809
     assert table_jobs.sample_rows_keyed_query(spark, sf001).count() == 1437
     assert table_jobs.filter_rows_query(spark, sf001).count() == 7548
+
+
+def test_return_share_at_the_largest_scale(spark, data_root):
+    r = table_jobs.estimate_proportion_query(spark, str(data_root / "sf0.1")).first()
+    assert (r.n_rows, r.n_hits, r.estimate) == (600000, 200025, 0.333375)

@@ -138,6 +138,7 @@ def test_declared_schema_read(spark, tmp_path):
 
 
 def test_object_store_settings_hide_the_secret():
+    # made-up keys for the test
     conf = s3a_conf("http://store:9000", "access-123", "made-up-secret-value")
     assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
     assert "made-up-secret-value" not in repr(conf)
@@ -157,6 +158,9 @@ def test_jdbc_overwrite_replaces_rows(spark):
     overwrite_jdbc(spark.range(2).withColumn("v", F.col("id") * 1.5), target)
     back = read_jdbc(spark, target)
     assert sorted(r.id for r in back.collect()) == [0, 1]
+    overwrite_jdbc(spark.range(0).withColumn("v", F.col("id") * 1.5), target)
+    empty = read_jdbc(spark, target)
+    assert empty.count() == 0 and [c.lower() for c in empty.columns] == ["id", "v"]
     assert "made-up-pw-1" not in repr(target) and "made-up-pw-1" not in target.url
 
 

@@ -19,7 +19,7 @@ def _keyed_hits(n: int) -> int:
     return hits
 
 
-def test_keyed_rule_fixture(spark):
+def test_keyed_rule_known_hits(spark):
     trials = spark.range(0, 100_000).withColumnRenamed("id", "trial_id")
     rows = keyed.keyed_draw_partition_invariance(trials, (1, 7, 200)).collect()
     assert {(r.n_trials, r.n_hits) for r in rows} == {(100_000, 78_330)}
