@@ -41,8 +41,11 @@ def _chunks():
 def _write(landing, k, rows):
     cols = list(zip(*rows))
     table = pa.table({f.name: pa.array(col, type=f.type) for f, col in zip(SCHEMA, cols)}, schema=SCHEMA)
-    pq.write_table(table, os.path.join(landing, f"chunk-{k:03d}.parquet"))
-    time.sleep(0.05)
+    path = os.path.join(landing, f"chunk-{k:03d}.parquet")
+    pq.write_table(table, path)
+    # files are picked up in modification order: space them a second apart
+    stamp = time.time() + k
+    os.utime(path, (stamp, stamp))
 
 
 @pytest.fixture()
@@ -119,3 +122,42 @@ def test_serving_upsert_and_minute_windows(spark, landing, tmp_path):
     streams.await_all(streams.minute_windows_stream(spark, landing, windows, str(tmp_path / "ck3")))
     got = {r.window_start.replace(tzinfo=None): (r.n_trials, r.n_invalid) for r in read_table(spark, windows).collect()}
     assert got == {dt.datetime(2026, 2, 10, 12, 0): (60, 0), dt.datetime(2026, 2, 10, 12, 1): (5, 3)}
+
+
+def test_watermarked_windows_emit_closed_windows_once(spark, landing, tmp_path):
+    def at(i, minute, second=0):
+        drawn = dt.datetime(2026, 2, 10, 12, minute, second, tzinfo=UTC)
+        return (i, 1, i, 0, 0.5, 0.5, drawn, drawn + dt.timedelta(seconds=1), "w")
+
+    # made-up arrivals: an on-time minute, a jump that moves the watermark, then a row too late to count
+    first = [at(i, i % 6, 10) for i in range(12)]
+    jump = [at(100, 30), at(101, 30, 30)]
+    late = [at(200, 1, 20), at(201, 31), at(5, 5, 10)]
+    for k, rows in enumerate((first, jump, late)):
+        _write(landing, k, rows)
+    out = Table(str(tmp_path / "closed"))
+    streams.await_all(streams.watermarked_windows_stream(spark, landing, out, str(tmp_path / "ck")))
+    rows = read_table(spark, out).collect()
+    got = {r.window_start.replace(tzinfo=None).minute: r.n_trials for r in rows}
+    # every window closed by the final watermark is emitted once; the still-open ones are not
+    assert len(rows) == len(got) and sorted(got) == list(range(6))
+    assert all(got[m] == 2 for m in (0, 2, 3, 4, 5))
+    # a row behind the watermark is counted only if its window was still open (Spark's one-sided guarantee)
+    assert got[1] in (2, 3)
+
+
+def test_bootstrap_interval_matches_resampling(spark):
+    import numpy as np
+
+    from montelake.plans.keyed import bootstrap_intervals
+
+    est = spark.createDataFrame([(1, 400, 310, 4.0, 3.1), (2, 2000, 1570, 4.0, 3.14)],
+                                "run_id long, n_trials long, n_hits long, scale double, pi_estimate double")
+    got = {r.run_id: (r.ci_low, r.ci_high) for r in bootstrap_intervals(est, resamples=4000).collect()}
+    rng = np.random.default_rng(5)
+    for run_id, n, h in ((1, 400, 310), (2, 2000, 1570)):
+        hits = np.array([1] * h + [0] * (n - h))
+        reps = 4.0 * rng.choice(hits, size=(4000, n), replace=True).mean(axis=1)
+        lo, hi = np.quantile(reps, [0.025, 0.975])
+        se = 4.0 * np.sqrt((h / n) * (1 - h / n) / n)
+        assert abs(got[run_id][0] - lo) < 0.25 * se and abs(got[run_id][1] - hi) < 0.25 * se
