@@ -87,8 +87,9 @@ def iterative_precision_estimate(trials: DataFrame, batch: int = 100_000, target
     """Batches of keyed trials added in ascending trial_id order until the standard
     error reaches ``target``; one row per iteration performed."""
     pts = with_positions(keyed_points(trials), ["trial_id"])
+    # one row per batch, read by several later steps: keep it rather than re-derive it from the trials
     per_batch = pts.groupBy((F.floor(F.col("position") / batch) + 1).cast("int").alias("iteration")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("hit").alias("h"))
+        F.count(F.lit(1)).alias("n"), F.count_if("hit").alias("h")).persist(StorageLevel.MEMORY_AND_DISK)
     cum = running_totals(per_batch, "iteration", ["n", "h"])
     n, h = F.col("cum_n"), F.col("cum_h")
     est, se = _estimate_cols(n, h)
