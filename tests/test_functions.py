@@ -95,3 +95,14 @@ def test_scale_settings_grow_with_the_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_command_line_finds_jobs():
+    from montelake.__main__ import find_job
+    from montelake.plans.diagnostics import late_arrivals_report_query
+    from montelake.plans.refresh_jobs import lineitem_return_share_refresh
+
+    assert find_job("late_arrivals_report") is late_arrivals_report_query
+    assert find_job("lineitem_return_share_refresh") is lineitem_return_share_refresh
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
