@@ -156,5 +156,11 @@ def redact_task_logs(attempts: DataFrame, conns: DataFrame) -> DataFrame:
 
 
 def redact_task_logs_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Task logs with secrets masked, stored as the shareable log table and read back."""
+    from montelake.plans.refresh_jobs import scratch_lake
+    from montelake.sources.tables import overwrite_table, read_table
+
     attempts, conns = load(spark, data_dir, "task_attempts", "conn_settings")
-    return redact_task_logs(attempts, conns)
+    table = scratch_lake(spark, "redacted-logs").table("gold", "task_logs_redacted")
+    overwrite_table(redact_task_logs(attempts, conns), table)
+    return read_table(spark, table)

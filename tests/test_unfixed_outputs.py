@@ -5,6 +5,7 @@ import json
 import math
 
 import duckdb
+from pyspark.sql import functions as F
 import pytest
 
 from montelake.plans import diagnostics, keyed, lake_audit, refresh_jobs, runs, secrets
@@ -185,3 +186,17 @@ def test_run_config_reasons_in_order(spark):
     got = {r.run_id: list(r.reasons) for r in runs.run_config_validation(df).collect()}
     assert got == {1: ["nonpositive_trials", "bad_radius", "bad_scale", "bad_partitions", "bad_conf"],
                    2: ["scale_mismatch"]}
+
+
+def test_invalid_requests_are_quarantined(spark, tmp_path):
+    from montelake.sources.tables import Table, read_table
+
+    df = spark.createDataFrame([(1, 0, None), (2, 10, 0.5), (3, 10, 7.0)],
+                               "run_id long, requested_trials long, radius double") \
+        .withColumn("scale", F.lit(None).cast("double")).withColumn("num_partitions", F.lit(None).cast("int")) \
+        .withColumn("conf", F.lit(None).cast("string"))
+    ok, bad = Table(str(tmp_path / "ok")), Table(str(tmp_path / "bad"))
+    runs.quarantine_run_requests(df, ok, bad)
+    assert [r.run_id for r in read_table(spark, ok).collect()] == [2]
+    got = sorted((r.run_id, list(r.reasons)) for r in read_table(spark, bad).collect())
+    assert got == [(1, ["nonpositive_trials"]), (3, ["bad_radius"])]
