@@ -11,9 +11,11 @@ Plan shape, chosen for very large trial tables:
 * the validity filter and the column pruning run inside the Parquet scan;
 * deduplication shuffles on ``trial_id``, which spreads evenly whatever the
   run sizes are (a shuffle on ``run_id`` would put a hot run in one task);
-* run parameters (one row per run) are attached with a size-checked
-  broadcast, and per-run counts are combined map-side before the only
-  exchange keyed by ``run_id``, which then carries one row per run and task.
+* per-run counts are combined map-side before the only exchange keyed by
+  ``run_id``, which then carries one row per run and task;
+* the run table is joined to those per-run counts, not to the trials: only
+  runs with a non-unit radius are needed per trial, and that small set is
+  broadcast after a size check.
 """
 
 from __future__ import annotations
@@ -79,14 +81,38 @@ def scored_trials(trials: DataFrame, runs: DataFrame, extra: list[str] | None =
     return joined.withColumn("hit", hit())
 
 
+def flagged_trials(trials: DataFrame, runs: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Valid distinct trials with their hit flag, before any join to the run table.
+
+    Most runs use the unit circle, whose hit test needs nothing from the run
+    record. Only runs with another radius are looked up per trial, and that
+    set is small enough to broadcast (checked). Trials of runs without a
+    record are kept here and dropped when per-run counts meet the run table.
+    """
+    other = run_parameters(runs).where(~(F.col("radius") == 1.0)).select("run_id", F.col("radius").alias("_r"))
+    valid = valid_distinct_trials(trials, extra)
+    r = F.coalesce(F.col("_r"), F.lit(1.0))
+    return join_lookup(valid, other, "run_id", "left").withColumn("hit", squared_norm("x", "y") < r * r).drop("_r")
+
+
+def run_counts(trials: DataFrame, runs: DataFrame, keys=(), extra: list[str] | None = None) -> DataFrame:
+    """n_trials and n_hits per run (and ``keys``) for runs with a record, with radius and scale.
+
+    Counts are combined map-side per run first; the run table then joins
+    one row per run and key instead of every trial, so it may be as large as
+    it likes without a trial-level shuffle join.
+    """
+    keys = list(keys)
+    needed = list(dict.fromkeys([*(extra or []), *[k for k in keys if isinstance(k, str)]]))
+    counts = flagged_trials(trials, runs, needed).groupBy(
+        "run_id", *keys).agg(F.count(F.lit(1)).alias("n_trials"), F.count_if("hit").alias("n_hits"))
+    return counts.join(run_parameters(runs), "run_id")
+
+
 def run_estimates(trials: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per known run with at least one valid trial:
     run_id, n_trials, n_hits, radius, scale, pi_estimate = scale * n_hits / n_trials."""
-    agg = scored_trials(trials, runs).groupBy("run_id", "radius", "scale").agg(
-        F.count(F.lit(1)).alias("n_trials"),
-        F.count_if("hit").alias("n_hits"),
-    )
-    return agg.select(
+    return run_counts(trials, runs).select(
         "run_id", "n_trials", "n_hits", "radius", "scale",
         (F.col("scale") * F.col("n_hits") / F.col("n_trials")).alias("pi_estimate"),
     )
@@ -196,9 +222,7 @@ def daily_run_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_by_partition(trials: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run and task partition: valid trials, hits and the partition's own estimate."""
-    scored = scored_trials(trials, runs, extra=["partition_id"])
-    agg = scored.groupBy("run_id", "partition_id", "scale").agg(
-        F.count(F.lit(1)).alias("n_trials"), F.count_if("hit").alias("n_hits"))
+    agg = run_counts(trials, runs, ["partition_id"])
     return agg.select("run_id", "partition_id", "n_trials", "n_hits",
                       (F.col("scale") * F.col("n_hits") / F.col("n_trials")).alias("estimate"))
 
@@ -210,9 +234,8 @@ def estimate_by_partition_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 def partition_uniformity_chi2(trials: DataFrame, runs: DataFrame) -> DataFrame:
     """Chi-square statistic of hit shares across a run's task partitions."""
-    scored = scored_trials(trials, runs, extra=["partition_id"])
-    parts = scored.groupBy("run_id", "partition_id").agg(
-        F.count(F.lit(1)).alias("n_i"), F.count_if("hit").alias("h_i"))
+    parts = run_counts(trials, runs, ["partition_id"]).select(
+        "run_id", "partition_id", F.col("n_trials").alias("n_i"), F.col("n_hits").alias("h_i"))
     totals = parts.groupBy("run_id").agg(
         F.sum("n_i").alias("n"), F.sum("h_i").alias("h"), F.count(F.lit(1)).alias("k"))
     totals = totals.where((F.col("k") >= 2) & (F.col("h") > 0) & (F.col("h") < F.col("n")))
@@ -229,14 +252,15 @@ def partition_uniformity_chi2_query(spark: SparkSession, data_dir: str) -> DataF
 
 
 def worker_estimate_summary(trials: DataFrame, runs: DataFrame) -> DataFrame:
-    """Trials pooled by normalized executor name with a per-executor estimate."""
+    """Trials pooled by normalized executor name with a per-executor estimate
+    (the average of scale * hit over the executor's trials)."""
     from montelake.functions.text import trimmed_lower
 
-    scored = scored_trials(trials, runs, extra=["worker"])
-    return scored.groupBy(trimmed_lower("worker").alias("worker_key")).agg(
-        F.count(F.lit(1)).alias("n_trials"),
-        F.count_if("hit").alias("n_hits"),
-        F.avg(F.col("scale") * F.col("hit").cast("double")).alias("estimate"),
+    per_run = run_counts(trials, runs, [trimmed_lower("worker").alias("worker_key")], extra=["worker"])
+    return per_run.groupBy("worker_key").agg(
+        F.sum("n_trials").cast("long").alias("n_trials"),
+        F.sum("n_hits").cast("long").alias("n_hits"),
+        (F.sum(F.col("scale") * F.col("n_hits")) / F.sum("n_trials")).alias("estimate"),
     )
 
 
@@ -252,12 +276,11 @@ def convergence_checkpoints(trials: DataFrame, runs: DataFrame) -> DataFrame:
     a running sum over the few checkpoints of each run then gives the
     cumulative counts. No window ever spans a run's trials.
     """
-    scored = scored_trials(trials, runs, extra=["seq"])
     # smallest power of ten strictly greater than seq, at least 10
     digits = F.length(F.greatest(F.col("seq"), F.lit(0)).cast("string"))
     first = F.pow(F.lit(10), F.greatest(digits, F.lit(1))).cast("long")
-    per_bucket = scored.groupBy("run_id", first.alias("checkpoint")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("hit").alias("h"))
+    per_bucket = run_counts(trials, runs, [first.alias("checkpoint")], extra=["seq"]).select(
+        "run_id", "checkpoint", F.col("n_trials").alias("n"), F.col("n_hits").alias("h"))
     params = run_parameters(runs, extra=["requested_trials"]).where(F.col("requested_trials") >= 10)
     top = F.length(F.col("requested_trials").cast("string")) - 1
     grid = params.select(

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from montelake.functions.draws import keyed_uniform
 from montelake.functions.geometry import squared_norm
 from montelake.operators.ordering import running_totals, with_positions
-from montelake.plans.estimates import PI, hit, load, run_estimates, run_parameters, valid_distinct_trials
-from montelake.operators.joins import join_lookup
+from montelake.plans.estimates import PI, load, run_counts, run_estimates
 from montelake.workspace import ship_package
 
 SEED = 42
@@ -111,11 +110,9 @@ def keyed_sample_estimate(trials: DataFrame, runs: DataFrame, fraction: float =
     and shrinks the shuffle by the sampling rate.
     """
     kept = trials.where(keyed_uniform("trial_id", "sample", SEED) < F.lit(fraction))
-    scored = join_lookup(valid_distinct_trials(kept), run_parameters(runs), "run_id").withColumn("hit", hit())
-    agg = scored.groupBy("run_id", "scale").agg(
-        F.count(F.lit(1)).alias("n_sampled"), F.count_if("hit").alias("n_hits"))
-    return agg.select("run_id", "n_sampled", "n_hits",
-                      (F.col("scale") * F.col("n_hits") / F.col("n_sampled")).alias("estimate"))
+    agg = run_counts(kept, runs)
+    return agg.select("run_id", F.col("n_trials").alias("n_sampled"), "n_hits",
+                      (F.col("scale") * F.col("n_hits") / F.col("n_trials")).alias("estimate"))
 
 
 def keyed_sample_estimate_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from montelake.functions.dates import seconds_between, utc_date
 from montelake.functions.geometry import invalid_reason
 from montelake.functions.text import trimmed_lower
-from montelake.plans.estimates import VALID_TRIALS_SQL, distinct_trials, load, scored_trials
+from montelake.plans.estimates import VALID_TRIALS_SQL, distinct_trials, load, run_counts
 
 
 def quarantine_summary(trials: DataFrame) -> DataFrame:
@@ -54,10 +54,10 @@ def worker_daily_drift(trials: DataFrame, runs: DataFrame) -> DataFrame:
     same hit probability; ``z`` is the executor's share minus the day's share
     of all other executors, in standard errors of the difference.
     """
-    unit = runs.where(F.col("radius").isNull() | (F.col("radius") == 1.0))
-    scored = scored_trials(trials, unit, extra=["worker", "drawn_at"])
-    per = scored.groupBy(trimmed_lower("worker").alias("worker_key"), utc_date("drawn_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_trials"), F.count_if("hit").alias("n_hits"))
+    keys = [trimmed_lower("worker").alias("worker_key"), utc_date("drawn_at").alias("day")]
+    per_run = run_counts(trials, runs, keys, extra=["worker", "drawn_at"]).where(F.col("radius") == 1.0)
+    per = per_run.groupBy("worker_key", "day").agg(
+        F.sum("n_trials").cast("long").alias("n_trials"), F.sum("n_hits").cast("long").alias("n_hits"))
     day = per.groupBy("day").agg(F.sum("n_trials").alias("day_n"), F.sum("n_hits").alias("day_h"))
     joined = per.join(day, "day")
     rest_n = F.col("day_n") - F.col("n_trials")
