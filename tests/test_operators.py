@@ -134,3 +134,12 @@ def test_lookup_join_broadcasts_only_small_sides(spark):
     assert big.count() == 1000
     assert "ResolvedHint" not in big._jdf.queryExecution().analyzed().toString()
     assert bounded_broadcast(small, 3) is small
+
+
+def test_positions_and_totals_on_empty_and_single_rows(spark):
+    empty = spark.createDataFrame([], "k long")
+    assert with_positions(empty, ["k"]).count() == 0
+    one = spark.createDataFrame([(5,)], "k long")
+    assert [tuple(r) for r in with_positions(one, ["k"]).collect()] == [(5, 0)]
+    assert [tuple(r) for r in running_totals(spark.createDataFrame([(1, 3)], "i int, v long"), "i", ["v"]).collect()] \
+        == [(1, 3, 3)]
