@@ -50,7 +50,7 @@ def keyed_draw_partition_invariance(trials: DataFrame, partition_counts=(1, 7, 2
         agg = laid.agg(F.count(F.lit(1)).alias("n_trials"),
                        F.count_if(squared_norm(x, y) < 1.0).alias("n_hits"))
         runs.append(agg.select(F.lit(int(p)).alias("partitions"), "n_trials", "n_hits",
-                               (F.lit(4.0) * F.col("n_hits") / F.col("n_trials")).alias("estimate")))
+                               F.try_divide(F.lit(4.0) * F.col("n_hits"), F.col("n_trials")).alias("estimate")))
     out = runs[0]
     for r in runs[1:]:
         out = out.unionByName(r)
@@ -171,7 +171,7 @@ FROM (SELECT DISTINCT trial_id FROM trials WHERE trial_id IS NOT NULL)
 KEYED_DRAW_PARTITION_INVARIANCE_SQL = f"""
 WITH p AS ({_KEYED_POINTS_SQL}),
 a AS (SELECT count(*) AS n_trials, count(*) FILTER (WHERE x * x + y * y < 1) AS n_hits FROM p)
-SELECT parts.partitions, n_trials, n_hits, 4.0 * n_hits / n_trials AS estimate
+SELECT parts.partitions, n_trials, n_hits, CASE WHEN n_trials > 0 THEN 4.0 * n_hits / n_trials END AS estimate
 FROM a, (VALUES (1), (7), (200)) parts(partitions)
 """
 

@@ -121,3 +121,23 @@ def test_known_values(spark, sf0001, sf001):
 def test_return_share_at_the_largest_scale(spark, data_root):
     r = table_jobs.estimate_proportion_query(spark, str(data_root / "sf0.1")).first()
     assert (r.n_rows, r.n_hits, r.estimate) == (600000, 200025, 0.333375)
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, sf001, tmp_path_factory):
+    """Every table with its schema but no rows, apart from the connection records."""
+    root = tmp_path_factory.mktemp("empty_tables")
+    for name in ("trials", "sim_runs", "task_attempts", "table_commits", "orders", "lineitem", "events",
+                 "customer", "conn_settings"):
+        df = spark.read.parquet(f"{sf001}/{name}.parquet")
+        df = df if name == "conn_settings" else df.limit(0)
+        df.coalesce(1).write.parquet(str(root / f"{name}.parquet"))
+    return str(root)
+
+
+EMPTY_CASES = [c for c in CASES if c[0].__name__ != "refresh_resume_after_failure_query"]
+
+
+@pytest.mark.parametrize("query,sql", EMPTY_CASES, ids=[q.__name__ for q, _ in EMPTY_CASES])
+def test_query_on_empty_tables(spark, empty_dir, query, sql):
+    assert_same_rows(query(spark, empty_dir), duck(empty_dir), sql)
