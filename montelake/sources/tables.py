@@ -239,6 +239,32 @@ def _reorder_partition_last(df: DataFrame, column: str) -> StructType:
     return StructType(fields)
 
 
+def upsert_table(df: DataFrame, table: Table, key: list[str]) -> Table:
+    """Replace the rows of ``table`` whose ``key`` occurs in ``df`` and add the new ones.
+
+    Delta tables use ``MERGE``. A Parquet table is recomputed from the stored
+    rows without those keys plus ``df`` and swapped in, so it suits keyed
+    summary tables (one row per run, per window), not the raw facts.
+    Applying the same rows twice leaves the same table.
+    """
+    spark = df.sparkSession
+    if not table_exists(spark, table):
+        return overwrite_table(df, table)
+    if table.fmt == "delta":
+        _require_format(spark, "delta")
+        view = f"upsert_source_{uuid.uuid4().hex[:8]}"
+        df.createOrReplaceTempView(view)
+        match = " AND ".join(f"t.`{k}` = s.`{k}`" for k in key)
+        try:
+            spark.sql(f"MERGE INTO delta.`{table.path}` t USING {view} s ON {match} "
+                      "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *")
+        finally:
+            spark.catalog.dropTempView(view)
+        return table
+    kept = read_table(spark, table).join(df.select(*key), key, "left_anti")
+    return overwrite_table(kept.unionByName(df), table)
+
+
 def append_table(df: DataFrame, table: Table) -> Table:
     """Append rows to ``table`` after checking its schema."""
     spark = df.sparkSession

@@ -186,3 +186,21 @@ def test_jdbc_upsert_is_idempotent(spark):
     upsert_jdbc(batch, target, ["run_id"])
     got = sorted(tuple(r) for r in read_jdbc(spark, target).collect())
     assert got == [(1, 1.0), (2, 20.0), (3, 30.0)]
+
+
+def test_table_upsert_replaces_matching_keys(spark, tmp_path):
+    from montelake.sources.tables import upsert_table
+
+    t = Table(str(tmp_path / "est"))
+    upsert_table(spark.createDataFrame([(1, 1.0), (2, 2.0)], "run_id long, v double"), t, ["run_id"])
+    batch = spark.createDataFrame([(2, 20.0), (3, 30.0)], "run_id long, v double")
+    upsert_table(batch, t, ["run_id"])
+    upsert_table(batch, t, ["run_id"])
+    assert sorted(tuple(r) for r in read_table(spark, t).collect()) == [(1, 1.0), (2, 20.0), (3, 30.0)]
+
+
+def test_partitioned_jdbc_read(spark):
+    target = _derby("partitioned_read")
+    overwrite_jdbc(spark.range(100).withColumn("v", F.col("id") * 2.0), target)
+    back = read_jdbc(spark, target, partition_column="id", lower=0, upper=100)
+    assert back.rdd.getNumPartitions() == target.num_partitions and back.count() == 100
