@@ -8,9 +8,12 @@ explicitly allowed, and leave the previous version readable if the write fails.
 Parquet has no transaction log, so a Parquet overwrite writes the new rows to a
 sibling staging directory first and then swaps directories by rename. The
 replaced version stays beside the table (``_<name>.replaced-<stamp>``) for the
-retention policy of the deployment to prune. With Delta the format's own
-transaction log gives the same guarantees atomically, and is the recommended
-format on object stores where a rename is a copy.
+retention policy of the deployment to prune. The swap assumes one writer per
+table and is two renames, not one atomic step: a reader between them finds no
+table and fails rather than seeing partial rows. With Delta the format's own
+transaction log gives the same guarantees atomically and for concurrent
+writers, and is the recommended format on object stores where a rename is a
+copy.
 """
 
 from __future__ import annotations
@@ -144,7 +147,7 @@ def overwrite_table(df: DataFrame, table: Table, overwrite_schema: bool = False)
             writer = writer.option("overwriteSchema", "true")
         writer.save(table.path)
         return table
-    _swap_in(df, table, replace=stored is not None or path_exists(spark, table.path))
+    _swap_in(df, table)
     return table
 
 
@@ -174,7 +177,7 @@ def _place(spark: SparkSession, fs, staged, target, token: str, table: Table) ->
             raise OSError(f"could not move the new table into {table.path}")
 
 
-def _swap_in(df: DataFrame, table: Table, replace: bool) -> None:
+def _swap_in(df: DataFrame, table: Table) -> None:
     spark = df.sparkSession
     token = _token()
     fs, target, staging = _staging_for(spark, table, token)
