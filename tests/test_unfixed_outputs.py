@@ -200,3 +200,12 @@ def test_invalid_requests_are_quarantined(spark, tmp_path):
     assert [r.run_id for r in read_table(spark, ok).collect()] == [2]
     got = sorted((r.run_id, list(r.reasons)) for r in read_table(spark, bad).collect())
     assert got == [(1, ["nonpositive_trials"]), (3, ["bad_radius"])]
+
+
+def test_run_completeness_ignores_indexes_outside_the_request(spark):
+    trials = spark.createDataFrame(
+        [(1, 0), (1, 1), (1, 1), (1, 5), (1, 7), (1, -1), (2, 0), (2, 1), (3, 0), (9, 4)],
+        "run_id long, seq long")
+    req = spark.createDataFrame([(1, 3), (2, 2), (3, 0), (4, 5)], "run_id long, requested_trials long")
+    got = {r.run_id: (r.landed, r.missing, r.complete) for r in diagnostics.run_completeness(trials, req).collect()}
+    assert got == {1: (2, 1, False), 2: (2, 0, True), 3: (0, 0, False), 4: (0, 5, False)}
