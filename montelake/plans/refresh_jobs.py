@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ def serving_target(spark: SparkSession, conns: DataFrame, table: str = SERVING_T
                       user=rec["login"], password=rec["password"])
 
 
-def _estimate_targets(spark: SparkSession, data_dir: str, label: str) -> tuple[RefreshTargets, callable]:
+def _estimate_targets(spark: SparkSession, data_dir: str, label: str) -> tuple[RefreshTargets, Callable]:
     trials, runs, conns = load(spark, data_dir, "trials", "sim_runs", "conn_settings")
     lake = scratch_lake(spark, label)
     targets = RefreshTargets(lake.table("bronze", "run_estimates"), lake.table("silver", "run_estimates"),

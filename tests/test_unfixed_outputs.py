@@ -170,6 +170,7 @@ def test_run_conf_settings_on_the_runs(spark, sf001):
 
 
 def test_seed_reuse_finds_repeated_draws(spark):
+    # made-up draws: three runs repeating one stream, one independent run, one NaN row
     rows = [(i, run, i % 100, 0.01 * (i % 100), 0.5) for run in (1, 2, 3) for i in range(run * 1000, run * 1000 + 100)]
     rows += [(9000 + i, 4, i, 0.3, 0.3 + i * 1e-3) for i in range(100)]
     rows += [(9999, 4, 5, float("nan"), 0.5)]
@@ -179,6 +180,7 @@ def test_seed_reuse_finds_repeated_draws(spark):
 
 
 def test_run_config_reasons_in_order(spark):
+    # made-up run requests, each breaking different rules
     df = spark.createDataFrame([
         (1, 0, 2.0, -1.0, 0, "[]"), (2, 10, 0.5, 4.0, None, None), (3, 10, None, None, None, '{"a": "b"}'),
         (4, 10, 0.5, 16.0, 4, "{}"),
@@ -189,6 +191,7 @@ def test_run_config_reasons_in_order(spark):
 
 
 def test_invalid_requests_are_quarantined(spark, tmp_path):
+    # made-up run requests
     from montelake.sources.tables import Table, read_table
 
     df = spark.createDataFrame([(1, 0, None), (2, 10, 0.5), (3, 10, 7.0)],
@@ -203,6 +206,7 @@ def test_invalid_requests_are_quarantined(spark, tmp_path):
 
 
 def test_run_completeness_ignores_indexes_outside_the_request(spark):
+    # made-up landed indexes: repeats, a negative index and indexes past the request
     trials = spark.createDataFrame(
         [(1, 0), (1, 1), (1, 1), (1, 5), (1, 7), (1, -1), (2, 0), (2, 1), (3, 0), (9, 4)],
         "run_id long, seq long")
