@@ -39,7 +39,13 @@ def _estimate_cols(n, h):
 
 
 def keyed_draw_partition_invariance(trials: DataFrame, partition_counts=(1, 7, 200)) -> DataFrame:
-    """The keyed simulation run at several partition counts; every row agrees."""
+    """The keyed simulation run at several partition counts; every row agrees.
+
+    The ids are physically repartitioned into each count, since the point is
+    that the layout cannot change a keyed draw. The one-partition leg is one
+    task by definition, so this check is meant for sample-sized inputs; the
+    production jobs never narrow their parallelism.
+    """
     # the distinct ids are read once per partition count: keep them instead of recomputing the dedup
     ids = (trials.select("trial_id").where(F.col("trial_id").isNotNull()).distinct()
            .persist(StorageLevel.MEMORY_AND_DISK))
