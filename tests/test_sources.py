@@ -204,3 +204,11 @@ def test_partitioned_jdbc_read(spark):
     overwrite_jdbc(spark.range(100).withColumn("v", F.col("id") * 2.0), target)
     back = read_jdbc(spark, target, partition_column="id", lower=0, upper=100)
     assert back.rdd.getNumPartitions() == target.num_partitions and back.count() == 100
+
+
+def test_jdbc_target_takes_a_new_schema(spark):
+    target = _derby("new_schema_test")
+    overwrite_jdbc(spark.range(3).withColumn("v", F.col("id") * 1.0), target)
+    overwrite_jdbc(spark.range(2).withColumn("v", F.col("id").cast("string")), target)
+    back = read_jdbc(spark, target)
+    assert back.count() == 2 and dict(back.dtypes)["v"] == "string"
