@@ -64,12 +64,12 @@ def test_landing_survives_a_restart(spark, landing, tmp_path):
     bronze, ck = Table(str(tmp_path / "bronze")), str(tmp_path / "ck")
     for k in (0, 1):
         _write(landing, k, chunks[k])
-    streams.await_all(streams.land_trials_stream(spark, landing, bronze, ck))
+    streams.await_all(streams.land_trials_stream(spark, landing, bronze, ck, files_per_trigger=1))
     assert read_table(spark, bronze).count() == 62
     for k in (2, 3):
         _write(landing, k, chunks[k])
-    streams.await_all(streams.land_trials_stream(spark, landing, bronze, ck))
-    streams.await_all(streams.land_trials_stream(spark, landing, bronze, ck))
+    streams.await_all(streams.land_trials_stream(spark, landing, bronze, ck, files_per_trigger=1))
+    streams.await_all(streams.land_trials_stream(spark, landing, bronze, ck, files_per_trigger=1))
     ids = [r.trial_id for r in read_table(spark, bronze).collect()]
     assert sorted(ids) == sorted({r[0] for r in _all_rows()})
 
@@ -80,10 +80,10 @@ def test_running_estimates_equal_the_batch_job(spark, landing, tmp_path):
     est, ck = Table(str(tmp_path / "est")), str(tmp_path / "ck")
     _write(landing, 0, chunks[0])
     _write(landing, 1, chunks[1])
-    streams.await_all(streams.run_estimates_stream(spark, landing, runs, est, ck))
+    streams.await_all(streams.run_estimates_stream(spark, landing, runs, est, ck, files_per_trigger=1))
     _write(landing, 2, chunks[2])
     _write(landing, 3, chunks[3])
-    streams.await_all(streams.run_estimates_stream(spark, landing, runs, est, ck))
+    streams.await_all(streams.run_estimates_stream(spark, landing, runs, est, ck, files_per_trigger=1))
     trials = spark.read.parquet(landing)
     want = sorted(tuple(r) for r in run_estimates(trials, runs).collect())
     got = sorted(tuple(r) for r in read_table(spark, est).select(*run_estimates(trials, runs).columns).collect())
@@ -136,7 +136,8 @@ def test_watermarked_windows_emit_closed_windows_once(spark, landing, tmp_path):
     for k, rows in enumerate((first, jump, late)):
         _write(landing, k, rows)
     out = Table(str(tmp_path / "closed"))
-    streams.await_all(streams.watermarked_windows_stream(spark, landing, out, str(tmp_path / "ck")))
+    streams.await_all(streams.watermarked_windows_stream(spark, landing, out, str(tmp_path / "ck"),
+                                                         files_per_trigger=1))
     rows = read_table(spark, out).collect()
     got = {r.window_start.replace(tzinfo=None).minute: r.n_trials for r in rows}
     # every window closed by the final watermark is emitted once; the still-open ones are not
