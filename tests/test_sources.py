@@ -212,3 +212,17 @@ def test_jdbc_target_takes_a_new_schema(spark):
     overwrite_jdbc(spark.range(2).withColumn("v", F.col("id").cast("string")), target)
     back = read_jdbc(spark, target)
     assert back.count() == 2 and dict(back.dtypes)["v"] == "string"
+
+
+def test_failed_split_overwrite_keeps_both_tables(spark, tmp_path):
+    clean, quar = Table(str(tmp_path / "clean")), Table(str(tmp_path / "quar"))
+    good = spark.createDataFrame([(1, None), (2, "bad")], "id long, reason string")
+    overwrite_split(good, "reason", clean, quar)
+    failing = spark.range(10).select(
+        F.when(F.col("id") == 7, F.raise_error(F.lit("boom"))).otherwise(F.col("id")).alias("id"),
+        F.lit(None).cast("string").alias("reason"))
+    with pytest.raises(Exception):
+        overwrite_split(failing, "reason", clean, quar)
+    assert [r.id for r in read_table(spark, clean).collect()] == [1]
+    assert [(r.id, r.reason) for r in read_table(spark, quar).collect()] == [(2, "bad")]
+    assert not [p for p in os.listdir(tmp_path) if "staging" in p]
