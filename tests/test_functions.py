@@ -106,3 +106,12 @@ def test_command_line_finds_jobs():
     assert find_job("lineitem_return_share_refresh") is lineitem_return_share_refresh
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+def test_command_line_writes_a_job_result(spark, sf0001, tmp_path):
+    from montelake.__main__ import main
+
+    out = tmp_path / "late"
+    main(["late_arrivals_report", "--data-dir", sf0001, "--out", str(out)])
+    written = spark.read.parquet(str(out))
+    assert written.columns == ["run_id", "n_trials", "n_late", "max_delay_seconds"] and written.count() > 0
