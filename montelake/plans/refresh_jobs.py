@@ -21,7 +21,7 @@ from montelake.functions.draws import keyed_uniform
 from montelake.functions.geometry import squared_norm
 from montelake.operators.aggregates import estimate_proportion
 from montelake.plans.estimates import RUN_ESTIMATES_SQL, load, run_estimates
-from montelake.plans.pipeline import (
+from montelake.plans.stages import (
     RefreshTargets, StageFailed, land, publish, refine, refresh, resume_refresh,
 )
 from montelake.sources.jdbc import JdbcTarget, derby_memory_target, postgres_url, read_jdbc
