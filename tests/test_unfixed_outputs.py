@@ -213,3 +213,33 @@ def test_run_completeness_ignores_indexes_outside_the_request(spark):
     req = spark.createDataFrame([(1, 3), (2, 2), (3, 0), (4, 5)], "run_id long, requested_trials long")
     got = {r.run_id: (r.landed, r.missing, r.complete) for r in diagnostics.run_completeness(trials, req).collect()}
     assert got == {1: (2, 1, False), 2: (2, 0, True), 3: (0, 0, False), 4: (0, 5, False)}
+
+
+def test_partition_completeness_against_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    # made-up requests and landed indexes: repeats, gaps, indexes past the request, many partitions
+    reqs = [(1, 1000, 7), (2, 130, 200), (3, 64, None), (4, 5000, 3), (5, 0, 4), (6, 300, 1)]
+    rows = []
+    for run_id, r, _ in reqs:
+        for s in range(r + 40):
+            if rng.random() < 0.8:
+                rows.append((run_id, s))
+                if rng.random() < 0.05:
+                    rows.append((run_id, s))
+    rows += [(1, -3), (99, 5)]
+    trials = spark.createDataFrame(rows, "run_id long, seq long")
+    runs_df = spark.createDataFrame(reqs, "run_id long, requested_trials long, num_partitions int")
+    got = {(r.run_id, r.partition_id): (r.expected, r.landed)
+           for r in diagnostics.partition_completeness(trials, runs_df).collect()}
+    want = {}
+    for run_id, r, p in reqs:
+        if r <= 0:
+            continue
+        p = p or 4
+        seqs = {s for rid, s in rows if rid == run_id and 0 <= s < r}
+        for i in range(p):
+            members = [s for s in range(r) if s * p // r == i]
+            want[(run_id, i)] = (len(members), len(seqs.intersection(members)))
+    assert got == want
