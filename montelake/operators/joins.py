@@ -11,19 +11,24 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 def join_lookup(fact: DataFrame, lookup: DataFrame, on, how: str = "inner",
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_rows: int | None = None) -> DataFrame:
     """Join ``fact`` to ``lookup``, broadcasting the lookup only when it is small.
 
     The lookup side's row count is measured first (one cheap job over the
-    pruned lookup); the broadcast hint is added only below the bound.
+    pruned lookup); the broadcast hint is added only below the bound
+    (``MAX_BROADCAST_ROWS`` unless given).
     """
+    if max_broadcast_rows is None:
+        max_broadcast_rows = MAX_BROADCAST_ROWS
     if lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return fact.join(F.broadcast(lookup), on, how)
     return fact.join(lookup, on, how)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint when it holds at most ``max_rows`` rows."""
+    if max_rows is None:
+        max_rows = MAX_BROADCAST_ROWS
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

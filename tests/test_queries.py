@@ -141,3 +141,20 @@ EMPTY_CASES = [c for c in CASES if c[0].__name__ != "refresh_resume_after_failur
 @pytest.mark.parametrize("query,sql", EMPTY_CASES, ids=[q.__name__ for q, _ in EMPTY_CASES])
 def test_query_on_empty_tables(spark, empty_dir, query, sql):
     assert_same_rows(query(spark, empty_dir), duck(empty_dir), sql)
+
+
+SHUFFLE_CASES = [c for c in CASES if c[0].__module__.endswith(("estimates", "diagnostics", "quality", "keyed",
+                                                               "landing", "orchestration"))]
+
+
+@pytest.mark.parametrize("query,sql", SHUFFLE_CASES, ids=[q.__name__ for q, _ in SHUFFLE_CASES])
+def test_query_without_broadcast_lookups(spark, sf001, duck_sf001, query, sql, monkeypatch):
+    # lookups too large to broadcast take the shuffle-join path; results must not change
+    from montelake.operators import joins
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert_same_rows(query(spark, sf001), duck_sf001, sql)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
