@@ -226,3 +226,15 @@ def test_failed_split_overwrite_keeps_both_tables(spark, tmp_path):
     assert [r.id for r in read_table(spark, clean).collect()] == [1]
     assert [(r.id, r.reason) for r in read_table(spark, quar).collect()] == [(2, "bad")]
     assert not [p for p in os.listdir(tmp_path) if "staging" in p]
+
+
+def test_allowed_schema_change_takes_the_new_schema(spark, sf001, tmp_path):
+    runs = spark.read.parquet(f"{sf001}/sim_runs.parquet").select("run_id", "requested_trials", "radius", "scale")
+    t = Table(str(tmp_path / "runs"))
+    overwrite_table(runs, t)
+    changed = runs.withColumn("scale", F.col("scale").cast("string")).withColumn("note", F.lit("retyped"))
+    overwrite_table(changed, t, overwrite_schema=True)
+    back = read_table(spark, t)
+    assert back.dtypes == [("run_id", "bigint"), ("requested_trials", "bigint"), ("radius", "double"),
+                           ("scale", "string"), ("note", "string")]
+    assert back.count() == runs.count()
