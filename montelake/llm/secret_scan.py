@@ -90,7 +90,7 @@ def character_model(found: DataFrame, smoothing: float = 0.5, backing: float = 2
     return [random[pair] - ordinary[pair] for pair in random]
 
 
-def find_secrets(docs: DataFrame, ratio_per_character: float = 0.5) -> DataFrame:
+def find_secrets(docs: DataFrame, ratio_per_character: float = 0.1) -> DataFrame:
     """``doc_id`` and all secret ``spans`` (start, end, kind, value) in order of their start.
 
     ``base`` holds those of the fixed patterns alone. Kind ``random`` marks further long strings

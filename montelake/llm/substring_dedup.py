@@ -5,8 +5,12 @@ over it also occurs in a document with a smaller ``doc_id``. Comparing every win
 corpus would shuffle one row per word, so windows are narrowed down first: each window is
 represented by its anchor, the short word sequence in it with the smallest hash. Equal windows
 have equal anchors, so only windows whose anchor occurs in two documents can repeat.
-Those are compared as a whole; the smallest ``doc_id`` of each is a plain aggregate, which
-combines before the shuffle however often a passage repeats.
+
+Neighbouring windows with one anchor form a stretch. A stretch that an earlier document has
+too is repeated as a whole. Only the first document with a stretch compares its single windows,
+with those of other first documents: the smallest ``doc_id`` of a window is always among them.
+Smallest ids are plain aggregates, which combine before the shuffle however often a passage
+repeats.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from montelake.llm.common import Batches, map_batches, texts_by_row
+from montelake.llm.common import Batches, map_batches, stored, texts_by_row
 from montelake.llm.words import Words, sliding_minima, split_words
 
 ROW = ["doc_id", "text_key"]
@@ -49,7 +53,7 @@ def _emit_anchors(min_words: int, anchor_words: int):
     return run
 
 
-def _emit_windows(min_words: int, anchor_words: int):
+def _emit_stretches(min_words: int, anchor_words: int):
     def run(batches: Batches) -> Batches:
         for batch in batches:
             shared = batch.column("anchors")
@@ -62,30 +66,57 @@ def _emit_windows(min_words: int, anchor_words: int):
                     own = slice(bounds[i], bounds[i + 1])
                     wanted = shared[words.first_row + i].values.to_numpy(zero_copy_only=False)
                     keep[own] = np.isin(anchors[own], wanted.view(np.uint64))
-                starts, text = starts[keep], text[keep]
-                everywhere, hashes = words.sequences(min_words)
-                picked = pa.array(words.first_row + text)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(picked), batch.column("text_key").take(picked),
-                     pa.array((starts - words.offsets[text]).astype(np.int32)),
-                     pa.array(hashes[np.searchsorted(everywhere, starts)].view(np.int64))],
-                    ["doc_id", "text_key", "start", "window"])
+                starts, text, anchors = starts[keep], text[keep], anchors[keep]
+                new = np.ones(len(starts), bool)
+                new[1:] = (np.diff(starts) != 1) | (text[1:] != text[:-1]) | (anchors[1:] != anchors[:-1])
+                first = np.nonzero(new)[0]
+                n = np.diff(np.append(first, len(starts)))
+                starts, text = starts[first], text[first]
+                yield _spans_batch(batch, words, starts, text, n, words.ranges(starts, starts + n + min_words - 1))
+    return run
+
+
+def _emit_windows(min_words: int):
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            spans = batch.column("spans")
+            for words in split_words(batch.column("text")):
+                parts = [np.zeros(0, np.int64)]
+                for i, offset in enumerate(words.offsets[:-1]):
+                    start, n = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in spans[words.first_row + i].values.flatten())
+                    parts.append(np.repeat(start + offset - np.cumsum(n) + n, n) + np.arange(n.sum()))
+                starts = np.concatenate(parts)
+                yield _spans_batch(batch, words, starts, words.text_of_word[starts], np.ones_like(starts),
+                                   words.ranges(starts, starts + min_words))
     return run
 
 
+def _spans_batch(batch: pa.RecordBatch, words: Words, starts: np.ndarray, text: np.ndarray, n: np.ndarray,
+                 hashes: np.ndarray) -> pa.RecordBatch:
+    """``n`` windows from ``start`` on and the hash of their words, with the row they come from."""
+    picked = pa.array(words.first_row + text)
+    return pa.RecordBatch.from_arrays(
+        [batch.column("doc_id").take(picked), batch.column("text_key").take(picked),
+         pa.array((starts - words.offsets[text]).astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(hashes.view(np.int64))],
+        ["doc_id", "text_key", "start", "n", "hash"])
+
+
+_SPANS = "doc_id long, text_key long, start int, n int, hash long"
+
+
 def _cut(min_words: int):
     def run(batches: Batches) -> Batches:
         for batch in batches:
             n_words, n_removed, texts = [], [], []
-            starts = batch.column("starts")
+            spans = batch.column("spans")
             for i, text in enumerate(batch.column("text").cast(pa.binary())):
                 words = text.as_py().split()
                 n_words.append(len(words))
-                if starts[i].is_valid:
+                if spans[i].is_valid:
                     edges = np.zeros(len(words) + 1, np.int64)
-                    first = starts[i].values.to_numpy(zero_copy_only=False)
-                    np.add.at(edges, first, 1)
-                    np.add.at(edges, first + min_words, -1)
+                    start, n = (x.to_numpy(zero_copy_only=False) for x in spans[i].values.flatten())
+                    np.add.at(edges, start, 1)
+                    np.add.at(edges, start + n + min_words - 1, -1)
                     words = [words[j] for j in np.nonzero(np.cumsum(edges[:-1]) == 0)[0]]
                 n_removed.append(n_words[-1] - len(words))
                 texts.append(b" ".join(words))
@@ -105,17 +136,25 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 50, anchor_words: in
     if not 0 < anchor_words <= min_words:
         raise ValueError("anchor_words must lie between 1 and min_words")
     rows = texts_by_row(docs)
-    known = rows.where("doc_id IS NOT NULL")
+    known, unknown = rows.where("doc_id IS NOT NULL"), rows.where("doc_id IS NULL")
+    spans = F.collect_list(F.struct("start", "n")).alias("spans")
+
     anchors = map_batches(known, _emit_anchors(min_words, anchor_words), "doc_id long, text_key long, anchor long")
-    shared = _in_several_documents(anchors, "anchor")
-    per_row = anchors.join(shared.select("anchor"), "anchor").groupBy(*ROW).agg(F.collect_set("anchor").alias("anchors"))
-    windows = map_batches(rows.join(per_row, ROW).select(*ROW, "text", "anchors"),
-                          _emit_windows(min_words, anchor_words),
-                          "doc_id long, text_key long, start int, window long")
-    repeated = (windows.join(_in_several_documents(windows, "window"), "window")
-                .where("doc_id > first_doc").groupBy(*ROW).agg(F.collect_list("start").alias("starts")))
-    return map_batches(rows.join(repeated, ROW, "left").select("doc_id", "text", "starts"), _cut(min_words),
-                       "doc_id long, n_words long, n_removed long, text string")
+    per_row = (anchors.join(_in_several_documents(anchors, "anchor"), "anchor")
+               .groupBy(*ROW).agg(F.collect_set("anchor").alias("anchors")))
+    stretches = map_batches(known.join(per_row, ROW).select(*ROW, "text", "anchors"),
+                            _emit_stretches(min_words, anchor_words), _SPANS)
+    first = stretches.groupBy("hash").agg(F.min("doc_id").alias("first_doc"))
+    stretches = stored(stretches.join(first, "hash").select(*ROW, "start", "n", (F.col("doc_id") > F.col("first_doc")).alias("repeated")))
+
+    owned = stretches.where("NOT repeated").groupBy(*ROW).agg(spans)
+    windows = map_batches(known.join(owned, ROW).select(*ROW, "text", "spans"), _emit_windows(min_words), _SPANS)
+    windows = windows.join(_in_several_documents(windows, "hash"), "hash").where("doc_id > first_doc")
+    repeated = (stretches.where("repeated").select(*ROW, "start", "n").union(windows.select(*ROW, "start", "n"))
+                .groupBy(*ROW).agg(spans))
+    return map_batches(known.join(repeated, ROW, "left").select("doc_id", "text", "spans")
+                       .union(unknown.select("doc_id", "text", F.lit(None).cast("array<struct<start:int,n:int>>"))),
+                       _cut(min_words), "doc_id long, n_words long, n_removed long, text string")
 
 
 def _in_several_documents(found: DataFrame, key: str) -> DataFrame:

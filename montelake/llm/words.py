@@ -82,9 +82,13 @@ class Words:
         first = np.nonzero(np.arange(len(self.hashes)) <= last)[0]
         return first, _range_hashes(self.hashes, first, first + n)
 
+    def ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of the words start to end - 1, for every pair."""
+        return _range_hashes(self.hashes, starts, ends)
+
     def whole_texts(self) -> np.ndarray:
         """Hash of every text's complete word sequence."""
-        return _range_hashes(self.hashes, self.offsets[:-1], self.offsets[1:])
+        return self.ranges(self.offsets[:-1], self.offsets[1:])
 
     def prefixes(self, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
         """Word and hash of its first ``n_bytes`` bytes, for every longer word."""
