@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from montelake.llm.common import Batches, map_batches
 
 #: Words that a worker keeps encoded before it starts anew.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 200_000
 _SLICE_CHARACTERS = 1 << 20
 #: Above Latin letters, Unicode versions and composed forms matter; the library handles those texts.
 _BEYOND_LATIN = re.compile("[^\x00-\x1b\x20-ɏ]")

@@ -61,11 +61,12 @@ def _pairs(value: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda i: F.substring(value, i, F.lit(2)))
 
 
-def character_model(found: DataFrame, smoothing: float = 0.5, backing: float = 20) -> list[float]:
+def character_model(found: DataFrame, smoothing: float = 0.5, backing: float = 200) -> list[float]:
     """Log-likelihood ratio, random string against ordinary name, of each next character.
 
     The samples are labelled by the fixed patterns: long strings within a base secret are random,
-    all others ordinary. Only the counts of character pairs reach the driver; the alphabet bounds
+    all others ordinary. Pairs seen less than about ``backing`` times lean on single characters, so a
+    secret that hides among the ordinary strings does not vouch for itself. Only the counts of character pairs reach the driver; the alphabet bounds
     them. Without samples of both kinds every ratio is 0.
     """
     strings = found.select("base", F.explode("candidates").alias("span")).select(
@@ -77,7 +78,6 @@ def character_model(found: DataFrame, smoothing: float = 0.5, backing: float = 2
         return [0.0] * len(_SYMBOLS) ** 2
 
     def log_shares(pairs: Counter) -> dict[str, float]:
-        """Rare pairs lean on how common their second character is."""
         second, first = Counter(), Counter()
         for pair, n in pairs.items():
             first[pair[0]] += n
