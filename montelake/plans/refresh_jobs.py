@@ -3,9 +3,9 @@
 Each job builds its lake under the cluster's shared scratch location (one
 fresh root per call, kept after the call so the returned lazy DataFrames stay
 readable) and publishes to the serving database named by the ``serving_db``
-connection record. Where that database's JDBC driver is not installed, an
-in-process Derby database stands in for it so the job can still run end to
-end; the credentials are still taken from the record and never put in a URL.
+connection record. These jobs ask for an in-process stand-in where that database's
+JDBC driver is missing; it is only given in local mode, since on a cluster every
+executor would have a database of its own. Otherwise a missing driver is an error.
 """
 
 from __future__ import annotations
@@ -49,10 +49,11 @@ def _driver_available(spark: SparkSession, driver: str) -> bool:
 
 
 def serving_target(spark: SparkSession, conns: DataFrame, table: str = SERVING_TABLE,
-                   conn_id: str = "serving_db") -> JdbcTarget:
+                   conn_id: str = "serving_db", stand_in: bool = False) -> JdbcTarget:
     """The serving database target described by the connection record ``conn_id``.
 
-    Only this one small record is read on the driver.
+    Only this one small record is read on the driver. A missing JDBC driver raises, unless
+    ``stand_in`` asks for an in-process database and Spark runs in local mode.
     """
     rec = conns.where(F.col("conn_id") == conn_id).select(
         "host", "port", "db_name", "login", "password").first()
@@ -62,29 +63,38 @@ def serving_target(spark: SparkSession, conns: DataFrame, table: str = SERVING_T
     if _driver_available(spark, driver):
         return JdbcTarget(url=postgres_url(rec["host"].strip().lower(), rec["port"], rec["db_name"]),
                           table=table, driver=driver, user=rec["login"], password=rec["password"])
-    stand_in = derby_memory_target(f"serving_{uuid.uuid4().hex[:10]}", table)
-    return JdbcTarget(url=stand_in.url, table=table, driver=stand_in.driver,
-                      user=rec["login"], password=rec["password"])
+    if not stand_in:
+        raise RuntimeError(f"the JDBC driver {driver} is not installed")
+    local = local_target(spark, table)
+    return JdbcTarget(url=local.url, table=table, driver=local.driver, user=rec["login"], password=rec["password"])
 
 
-def _estimate_targets(spark: SparkSession, data_dir: str, label: str) -> tuple[RefreshTargets, Callable]:
-    trials, runs, conns = load(spark, data_dir, "trials", "sim_runs", "conn_settings")
+def local_target(spark: SparkSession, table: str) -> JdbcTarget:
+    """A fresh in-process database, for local mode alone."""
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("an in-process serving database needs local mode; install the JDBC driver")
+    return derby_memory_target(f"serving_{uuid.uuid4().hex[:10]}", table)
+
+
+def _estimate_targets(spark: SparkSession, data_dir: str, label: str, serve: bool = True) -> tuple[RefreshTargets, Callable]:
+    """``serve``: whether the job publishes, which is all that needs connection settings."""
+    trials, runs = load(spark, data_dir, "trials", "sim_runs")
+    serving = serving_target(spark, load(spark, data_dir, "conn_settings"), stand_in=True) if serve else None
     lake = scratch_lake(spark, label)
-    targets = RefreshTargets(lake.table("bronze", "run_estimates"), lake.table("silver", "run_estimates"),
-                             serving_target(spark, conns))
+    targets = RefreshTargets(lake.table("bronze", "run_estimates"), lake.table("silver", "run_estimates"), serving)
     return targets, (lambda: run_estimates(trials, runs))
 
 
 def run_estimates_bronze_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's estimate from its landed draws, stored as the bronze table and read back."""
-    targets, compute = _estimate_targets(spark, data_dir, "run-estimates")
+    targets, compute = _estimate_targets(spark, data_dir, "run-estimates", serve=False)
     land(compute(), targets.bronze)
     return read_table(spark, targets.bronze)
 
 
 def silver_refine_estimates_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze run estimates stamped with the processing date in silver, read back."""
-    targets, compute = _estimate_targets(spark, data_dir, "silver-estimates")
+    targets, compute = _estimate_targets(spark, data_dir, "silver-estimates", serve=False)
     land(compute(), targets.bronze)
     refine(spark, targets.bronze, targets.silver, as_of=ESTIMATES_AS_OF)
     return read_table(spark, targets.silver)
@@ -125,12 +135,16 @@ def refresh_resume_after_failure_query(spark: SparkSession, data_dir: str) -> Da
     return resume_refresh(spark, no_recompute, targets, as_of=ESTIMATES_AS_OF)
 
 
-def lineitem_return_share_refresh(spark: SparkSession, data_dir: str, as_of=RETURN_SHARE_AS_OF) -> DataFrame:
-    """Share of returned line items, landed, stamped, published and served back."""
-    lineitem, conns = load(spark, data_dir, "lineitem", "conn_settings")
+def lineitem_return_share_refresh(spark: SparkSession, data_dir: str, as_of=RETURN_SHARE_AS_OF,
+                                  serving: JdbcTarget | None = None) -> DataFrame:
+    """Share of returned line items, landed, stamped, published to ``serving`` and served back.
+
+    Without ``serving`` it goes to an in-process database, in local mode alone.
+    """
+    lineitem = load(spark, data_dir, "lineitem")
     lake = scratch_lake(spark, "return-share")
     targets = RefreshTargets(lake.table("bronze", "return_share"), lake.table("silver", "return_share"),
-                             serving_target(spark, conns, table="serving.return_share"))
+                             serving or local_target(spark, "serving.return_share"))
 
     def compute():
         return estimate_proportion(lineitem, F.col("l_returnflag") == "R", scale=1.0)

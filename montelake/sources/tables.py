@@ -9,8 +9,9 @@ Parquet has no transaction log, so a Parquet overwrite writes the new rows to a
 sibling staging directory first and then swaps directories by rename. The
 replaced version stays beside the table (``_<name>.replaced-<stamp>``) for the
 retention policy of the deployment to prune. The swap assumes one writer per
-table and is two renames, not one atomic step: a reader between them finds no
-table and fails rather than seeing partial rows. With Delta the format's own
+table and is two renames, not one atomic step: a reader between them,
+or after a writer that stopped there, reads the previous version, and the next
+write puts it back first. With Delta the format's own
 transaction log gives the same guarantees atomically and for concurrent
 writers, and is the recommended format on object stores where a rename is a
 copy.
@@ -85,8 +86,31 @@ def _require_format(spark: SparkSession, fmt: str) -> None:
         ) from exc
 
 
+def _current_path(spark: SparkSession, table: Table) -> str | None:
+    """Where the latest complete version lies: the table's path, or the version last moved aside
+    when an overwrite stopped before the new one was in place."""
+    fs, target = _fs_and_path(spark, table.path.rstrip("/"))
+    if fs.exists(target):
+        return table.path
+    if table.fmt == "delta" or not fs.exists(target.getParent()):
+        return None
+    prefix = f"_{target.getName()}.replaced-"
+    kept = sorted((st.getModificationTime(), st.getPath().toString()) for st in fs.listStatus(target.getParent())
+                  if st.getPath().getName().startswith(prefix))
+    return kept[-1][1] if kept else None
+
+
+def _recover(spark: SparkSession, table: Table) -> None:
+    """Before a write: put the version back that a stopped overwrite had moved aside."""
+    current = _current_path(spark, table)
+    if current is not None and current != table.path:
+        fs, target = _fs_and_path(spark, table.path.rstrip("/"))
+        if not fs.rename(_fs_and_path(spark, current)[1], target):
+            raise OSError(f"could not restore the previous version of {table.path}")
+
+
 def table_exists(spark: SparkSession, table: Table) -> bool:
-    if not path_exists(spark, table.path):
+    if _current_path(spark, table) is None:
         return False
     if table.fmt == "delta":
         return path_exists(spark, table.path.rstrip("/") + "/_delta_log")
@@ -96,12 +120,13 @@ def table_exists(spark: SparkSession, table: Table) -> bool:
 def read_table(spark: SparkSession, table: Table, schema: StructType | None = None) -> DataFrame:
     """The latest stored state of ``table``: every row and column as stored."""
     _require_format(spark, table.fmt)
-    if not path_exists(spark, table.path):
+    current = _current_path(spark, table)
+    if current is None:
         raise FileNotFoundError(f"no table at {table.path}")
     reader = spark.read.format(table.fmt).options(**table.options)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(table.path)
+    return reader.load(current)
 
 
 def schema_signature(schema: StructType) -> list[tuple[str, str]]:
@@ -138,6 +163,7 @@ def overwrite_table(df: DataFrame, table: Table, overwrite_schema: bool = False)
     """
     spark = df.sparkSession
     _require_format(spark, table.fmt)
+    _recover(spark, table)
     stored = _stored_schema(spark, table)
     if stored is not None and not overwrite_schema:
         check_schema(stored, df.schema)
@@ -205,6 +231,8 @@ def overwrite_split(df: DataFrame, reason: str, clean: Table, quarantine: Table,
     spark = df.sparkSession
     if clean.fmt != "parquet" or quarantine.fmt != "parquet":
         raise FormatUnavailableError("split overwrite writes Parquet tables")
+    _recover(spark, clean)
+    _recover(spark, quarantine)
     clean_df, quarantine_df = df.drop(reason), df
     for table, part in ((clean, clean_df), (quarantine, quarantine_df)):
         stored = _stored_schema(spark, table)
@@ -251,6 +279,7 @@ def upsert_table(df: DataFrame, table: Table, key: list[str]) -> Table:
     Applying the same rows twice leaves the same table.
     """
     spark = df.sparkSession
+    _recover(spark, table)
     if not table_exists(spark, table):
         return overwrite_table(df, table)
     if table.fmt == "delta":
@@ -272,6 +301,7 @@ def append_table(df: DataFrame, table: Table) -> Table:
     """Append rows to ``table`` after checking its schema."""
     spark = df.sparkSession
     _require_format(spark, table.fmt)
+    _recover(spark, table)
     stored = _stored_schema(spark, table)
     if stored is not None:
         check_schema(stored, df.schema)

@@ -15,15 +15,16 @@ MIB = 1 << 20
 def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * MIB) -> dict:
     """Settings for a job reading about ``input_bytes`` on ``total_cores`` cores.
 
-    * scan splits and shuffle partitions of about ``target_partition_bytes``,
-      and at least two per core so stragglers even out;
+    * scan splits of about ``target_partition_bytes``, and shuffle partitions of four
+      times that, since the blocks of a shuffle are as many as its tasks on both sides
+      multiplied; at least two per core so stragglers even out;
     * adaptive execution on: it coalesces small shuffle partitions, splits
       skewed ones in joins, and turns a join into a broadcast when the
       measured size of one side is below the broadcast threshold;
     * the static broadcast threshold stays modest, since the jobs add their
       own checked broadcast hints for lookup tables.
     """
-    partitions = max(2 * total_cores, math.ceil(input_bytes / target_partition_bytes))
+    partitions = max(2 * total_cores, math.ceil(input_bytes / (4 * target_partition_bytes)))
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),

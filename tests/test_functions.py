@@ -93,7 +93,7 @@ def test_scale_settings_grow_with_the_input():
     small = scale_conf(10 * 2**20, total_cores=8)
     big = scale_conf(100 * 2**40, total_cores=8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
-    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert int(big["spark.sql.shuffle.partitions"]) == 102400
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 

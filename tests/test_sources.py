@@ -11,7 +11,7 @@ from montelake.sources.landing import DeclaredSchemaError, read_declared
 from montelake.sources.objectstore import delta_conf, redacted, s3a_conf
 from montelake.sources.rows import SchemaViolationError, conform, expand_ranges, from_rows, range_source
 from montelake.sources.tables import (
-    FormatUnavailableError, Lake, SchemaMismatchError, Table, overwrite_split, overwrite_table, read_table,
+    FormatUnavailableError, Lake, SchemaMismatchError, Table, overwrite_split, overwrite_table, read_table, upsert_table,
 )
 
 ID_SCHEMA = T.StructType([T.StructField("id", T.LongType(), False)])
@@ -238,3 +238,20 @@ def test_allowed_schema_change_takes_the_new_schema(spark, sf001, tmp_path):
     assert back.dtypes == [("run_id", "bigint"), ("requested_trials", "bigint"), ("radius", "double"),
                            ("scale", "string"), ("note", "string")]
     assert back.count() == runs.count()
+
+
+def test_a_stop_between_the_renames_loses_no_rows(spark, tmp_path):
+    table = Table(str(tmp_path / "t"))
+    overwrite_table(spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string"), table)
+    (tmp_path / "t").rename(tmp_path / "_t.replaced-20260101T000000-00000000")
+    assert read_table(spark, table).count() == 2
+    upsert_table(spark.createDataFrame([(2, "c"), (3, "d")], "id long, v string"), table, ["id"])
+    assert sorted(map(tuple, read_table(spark, table).collect())) == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_common_credentials_are_accepted_and_connection_errors_raised(spark):
+    # a made-up password that also occurs in the URL's scheme
+    JdbcTarget("jdbc:postgresql://h:5432/db", "t", "org.postgresql.Driver", user="postgres", password="postgres")
+    gone = JdbcTarget("jdbc:derby:memory:never_created", "t", "org.apache.derby.jdbc.EmbeddedDriver")
+    with pytest.raises(Exception, match="never_created"):
+        overwrite_jdbc(spark.range(1), gone)

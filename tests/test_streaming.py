@@ -55,6 +55,13 @@ def landing(tmp_path):
     return str(path)
 
 
+def _land(spark, landing, tmp_path):
+    """Drain the landing area into the table that the other jobs stream from."""
+    bronze = Table(str(tmp_path / "landed"))
+    streams.await_all(streams.land_trials_stream(spark, landing, bronze, str(tmp_path / "landed-ck")))
+    return bronze.path
+
+
 def _all_rows():
     return [r for chunk in _chunks() for r in chunk]
 
@@ -74,16 +81,30 @@ def test_landing_survives_a_restart(spark, landing, tmp_path):
     assert sorted(ids) == sorted({r[0] for r in _all_rows()})
 
 
+@pytest.mark.parametrize("files_per_trigger", [1, 100])
+def test_late_first_deliveries_are_kept_and_late_copies_dropped(spark, landing, tmp_path, files_per_trigger):
+    # made-up trials: a file five hours behind the newest one, then copies a month old
+    now = [_trial(i, 1, 0.5, 0.5) for i in range(5)]
+    behind = [(*r[:6], r[6] - dt.timedelta(hours=5), r[7] - dt.timedelta(hours=5), r[8]) for r in (_trial(9, 1, 0.1, 0.1),)]
+    ahead = [(*r[:6], r[6] + dt.timedelta(days=30), r[7] + dt.timedelta(days=30), r[8]) for r in (_trial(10, 1, 0.1, 0.1),)]
+    for k, rows in enumerate((now, behind, ahead, now + behind)):
+        _write(landing, k, rows)
+    bronze = Table(str(tmp_path / "bronze"))
+    for ck in ("ck", "lost-checkpoint"):
+        streams.await_all(streams.land_trials_stream(spark, landing, bronze, str(tmp_path / ck), files_per_trigger=files_per_trigger))
+        assert sorted(r.trial_id for r in read_table(spark, bronze).collect()) == [0, 1, 2, 3, 4, 9, 10]
+
+
 def test_running_estimates_equal_the_batch_job(spark, landing, tmp_path):
     chunks = _chunks()
     runs = spark.createDataFrame([(1, None, None), (2, 0.5, None)], "run_id long, radius double, scale double")
     est, ck = Table(str(tmp_path / "est")), str(tmp_path / "ck")
     _write(landing, 0, chunks[0])
     _write(landing, 1, chunks[1])
-    streams.await_all(streams.run_estimates_stream(spark, landing, runs, est, ck, files_per_trigger=1))
+    streams.await_all(streams.run_estimates_stream(spark, _land(spark, landing, tmp_path), runs, est, ck, files_per_trigger=1))
     _write(landing, 2, chunks[2])
     _write(landing, 3, chunks[3])
-    streams.await_all(streams.run_estimates_stream(spark, landing, runs, est, ck, files_per_trigger=1))
+    streams.await_all(streams.run_estimates_stream(spark, _land(spark, landing, tmp_path), runs, est, ck, files_per_trigger=1))
     trials = spark.read.parquet(landing)
     want = sorted(tuple(r) for r in run_estimates(trials, runs).collect())
     got = sorted(tuple(r) for r in read_table(spark, est).select(*run_estimates(trials, runs).columns).collect())
@@ -94,13 +115,13 @@ def test_clean_quarantine_and_alerts(spark, landing, tmp_path):
     for k, chunk in enumerate(_chunks()):
         _write(landing, k, chunk)
     clean, quar = Table(str(tmp_path / "clean")), Table(str(tmp_path / "quar"))
-    streams.await_all(streams.clean_and_quarantine_stream(spark, landing, clean, quar, str(tmp_path / "ck")))
+    streams.await_all(streams.clean_and_quarantine_stream(spark, _land(spark, landing, tmp_path), clean, quar, str(tmp_path / "ck")))
     reasons = {r.trial_id: r.reason for r in read_table(spark, quar).collect()}
     assert reasons == {60: "null_coordinate", 61: "nan_coordinate", 62: "out_of_range"}
     clean_rows = read_table(spark, clean).collect()
     assert len(clean_rows) == 63 - 3 + 2 and {r.worker for r in clean_rows} == {"node-a/exec-1"}
     alerts = Table(str(tmp_path / "alerts"))
-    streams.await_all(streams.late_trial_alerts_stream(spark, landing, alerts, str(tmp_path / "ck2")))
+    streams.await_all(streams.late_trial_alerts_stream(spark, _land(spark, landing, tmp_path), alerts, str(tmp_path / "ck2")))
     got = [(r.trial_id, round(r.delay_seconds, 6)) for r in read_table(spark, alerts).collect()]
     assert got == [(62, 1801.0)]
 
@@ -112,14 +133,14 @@ def test_serving_upsert_and_minute_windows(spark, landing, tmp_path):
     base = derby_memory_target("stream_upsert_test", "serving.live")
     target = JdbcTarget(base.url, base.table, base.driver, user="tester")
     ck = str(tmp_path / "ck")
-    streams.await_all(streams.serving_upsert_stream(spark, landing, runs, target, ck, as_of="2026-03-05"))
+    streams.await_all(streams.serving_upsert_stream(spark, _land(spark, landing, tmp_path), runs, target, ck, as_of="2026-03-05"))
     _write(landing, 2, _chunks()[2])
     _write(landing, 3, _chunks()[3])
-    streams.await_all(streams.serving_upsert_stream(spark, landing, runs, target, ck, as_of="2026-03-05"))
+    streams.await_all(streams.serving_upsert_stream(spark, _land(spark, landing, tmp_path), runs, target, ck, as_of="2026-03-05"))
     served = {r.run_id: r.n_trials for r in read_jdbc(spark, target).collect()}
     assert served == {1: 40, 2: 21}
     windows = Table(str(tmp_path / "win"))
-    streams.await_all(streams.minute_windows_stream(spark, landing, windows, str(tmp_path / "ck3")))
+    streams.await_all(streams.minute_windows_stream(spark, _land(spark, landing, tmp_path), windows, str(tmp_path / "ck3")))
     got = {r.window_start.replace(tzinfo=None): (r.n_trials, r.n_invalid) for r in read_table(spark, windows).collect()}
     assert got == {dt.datetime(2026, 2, 10, 12, 0): (60, 0), dt.datetime(2026, 2, 10, 12, 1): (5, 3)}
 

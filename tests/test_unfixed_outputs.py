@@ -243,3 +243,28 @@ def test_partition_completeness_against_brute_force(spark):
             members = [s for s in range(r) if s * p // r == i]
             want[(run_id, i)] = (len(members), len(seqs.intersection(members)))
     assert got == want
+
+
+def test_large_runs_have_exact_partition_sizes(spark):
+    trials = spark.createDataFrame([(1, 1, 0)], "trial_id long, run_id long, seq long")
+    runs = spark.createDataFrame([(1, 120_000_000_007, 99_991)], "run_id long, requested_trials long, num_partitions int")
+    found = diagnostics.partition_completeness(trials, runs).where("partition_id = 99990").first()
+    r, p, i = 120_000_000_007, 99_991, 99_990
+    assert found.expected == -(-(i + 1) * r // p) - -(-i * r // p)
+
+
+def test_a_trial_index_counts_once_for_a_pair_of_runs(spark):
+    rows = [(i, run, 0, x, 0.5) for i, (run, x) in enumerate([(1, 0.1), (1, 0.2), (2, 0.1), (2, 0.2)])]
+    trials = spark.createDataFrame(rows, "trial_id long, run_id long, seq long, x double, y double")
+    assert [tuple(r) for r in diagnostics.seed_reuse_detection(trials).collect()] == [(1, 2, 1)]
+
+
+def test_nested_nullability_is_no_schema_drift(spark):
+    def schema(nullable, kind="long"):
+        inner = f'{{"type":"struct","fields":[{{"name":"b","type":"{kind}","nullable":{nullable},"metadata":{{}}}}]}}'
+        return f'{{"type":"struct","fields":[{{"name":"a","type":{inner},"nullable":true,"metadata":{{"c":"d"}}}}]}}'
+
+    rows = [(i, "t", "committed", f"2026-02-0{i} 00:00:00", s) for i, s in enumerate([schema("true"), schema("false"), schema("true", "string")], 1)]
+    commits = spark.createDataFrame(rows, "commit_id long, table_path string, status string, at string, schema_json string")
+    drift = lake_audit.schema_drift_commits(commits.selectExpr("*", "timestamp(at) AS committed_at"))
+    assert [r.commit_id for r in drift.collect()] == [3]
