@@ -166,12 +166,11 @@ def pooled_estimate(trials: DataFrame, runs: DataFrame) -> DataFrame:
         (F.col("radius").isNull() | (F.col("radius") == 1.0))
         & (F.col("scale").isNull() | (F.col("scale") == 4.0))
     ).select("run_id")
-    valid = valid_distinct_trials(trials)
-    pooled = join_lookup(valid, unit, "run_id", "left_semi")
-    per_run = pooled.groupBy("run_id").agg(
+    # all of these runs share the unit circle, so counts per run meet the run table, not trials
+    per_run = valid_distinct_trials(trials).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(squared_norm("x", "y") < 1.0).alias("h"),
-    )
+    ).join(unit, "run_id", "left_semi")
     agg = per_run.agg(
         F.count(F.lit(1)).alias("n_runs"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_trials"),

@@ -143,3 +143,13 @@ def test_positions_and_totals_on_empty_and_single_rows(spark):
     assert [tuple(r) for r in with_positions(one, ["k"]).collect()] == [(5, 0)]
     assert [tuple(r) for r in running_totals(spark.createDataFrame([(1, 3)], "i int, v long"), "i", ["v"]).collect()] \
         == [(1, 3, 3)]
+
+
+def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark):
+    fact = spark.range(1000).selectExpr("id", "CAST(7 AS BIGINT) AS k")
+    lookup = spark.createDataFrame([(7, "a"), (8, "b")], "k long, v string")
+    joined = join_lookup(fact, lookup, "k", max_broadcast_rows=1)
+    counts = joined.groupBy("k", "v").count()
+    assert [tuple(r) for r in counts.collect()] == [(7, "a", 1000)]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan and sorted(joined.columns) == ["id", "k", "v"]
