@@ -22,6 +22,8 @@ from montelake.llm.components import connected_components
 from montelake.llm.words import mix, split_words
 
 COMPONENTS, MISS = 40, 5e-4
+#: Index buckets up to this size are compared pair by pair, which stays linear in the documents.
+SMALL_BUCKET = 12
 _FACTORS = mix(np.arange(1001, 1001 + COMPONENTS, dtype=np.uint64)) | np.uint64(1)
 _PLACES = mix(np.arange(2001, 2001 + COMPONENTS, dtype=np.uint64)) | np.uint64(1)
 
@@ -99,6 +101,13 @@ def _list_sets(n_words: int):
     return run
 
 
+def _sets_of(ids: DataFrame, classes: DataFrame, docs: DataFrame, n_words: int) -> DataFrame:
+    """``id`` and full ``shingles`` of the classes that ``ids`` names."""
+    wanted = ids.distinct().join(classes.select("id", "text_key"), "id")
+    texts = docs.select(F.col("doc_id").alias("id"), "text_key", "text").join(wanted, ["id", "text_key"])
+    return map_batches(texts.select("id", "text"), _list_sets(n_words), "id long, shingles array<long>")
+
+
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n_words: int, similarity: float) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
     signatures = classes.select("id", "signature")
@@ -106,10 +115,7 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n_words: i
             .join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("of_b")), "b")
             .where(_differences("of_a", "of_b") < 2 * chunks_for(similarity)).select("a", "b"))
     near = stored(near)
-    wanted = (near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
-              .join(classes.select("id", "text_key"), "id"))
-    texts = docs.select(F.col("doc_id").alias("id"), "text_key", "text").join(wanted, ["id", "text_key"])
-    sets = map_batches(texts.select("id", "text"), _list_sets(n_words), "id long, shingles array<long>")
+    sets = _sets_of(near.select(F.col("a").alias("id")).union(near.select("b")), classes, docs, n_words)
     common = F.size(F.array_intersect("of_a", "of_b"))
     return (near.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
@@ -117,6 +123,37 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n_words: i
             .select("a", "b"))
 
 
+def _pairs_by_edits(members: DataFrame, classes: DataFrame, docs: DataFrame, n_words: int, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different components that can be similar, for ``members`` (ref, id, component).
+
+    Members of one ``ref`` are described by their edits: the shingles that only one of member and
+    ref has. With q = (1 - s) / (1 + s), x and y are similar when at most q * (|x| + |y|) shingles
+    are in one of them alone. If x is not similar to ref, that takes common edits, more than
+    (edits(y) - q * (|y| - |ref|)) / 2 of them and at least (edits(x) - q * (|x| + |ref|)) / (1 + q).
+    Two sets with k common items share one among the first n - k + 1 of each in any fixed order, so
+    only those are joined. New shingles come first, as few copies share them. No similar pair
+    is lost, and copies that were edited in different places never meet.
+    """
+    sets = stored(_sets_of(members.select("id").union(members.select("ref")), classes, docs, n_words))
+    percent = round(similarity * 100)
+    edits = (members.join(sets.withColumnRenamed("shingles", "own"), "id")
+             .join(sets.select(F.col("id").alias("ref"), F.col("shingles").alias("base")), "ref")
+             .select("ref", "id", "component", F.size("own").alias("n"), F.size("base").alias("n_base"),
+                     F.concat(F.array_sort(F.array_except("own", "base")),
+                              F.array_sort(F.array_except("base", "own"))).alias("items"))
+             .withColumn("far", F.expr(f"size(items) * {100 + percent} - {100 - percent} * (n + n_base)"))
+             .withColumn("short", F.expr(f"size(items) - (size(items) * {100 + percent} - {100 - percent} * (n - n_base))"
+                                         f" div {2 * (100 + percent)}"))
+             .withColumn("long", F.expr("IF(far > 0, size(items) - greatest(1, ceil(far / 200)) + 1, short)")))
+    rows = stored(edits.select("ref", "id", "component", (F.col("far") > 0).alias("far"), "short",
+                               F.posexplode(F.slice("items", F.lit(1), F.greatest("short", "long").cast("int"))).alias("at", "item"))
+                  .select("ref", "id", "component", "far", "item", (F.col("at") < F.col("short")).alias("early")))
+    a, b = rows.where("early").alias("a"), rows.where("far").alias("b")
+    shared = a.join(b, F.expr("a.ref = b.ref AND a.item = b.item AND a.component <> b.component AND (b.early OR NOT a.far)"))
+    to_ref = rows.where("NOT far AND component <> ref").select(F.col("ref").alias("a"), F.col("id").alias("b"))
+    return shared.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).union(to_ref)
+
+
 def _differences(a: str, b: str):
     place = F.sequence(F.lit(0), F.lit(COMPONENTS - 1))
     return F.size(F.filter(place, lambda i: F.substring(F.col(a), i * 2 + 1, 2) != F.substring(F.col(b), i * 2 + 1, 2)))
@@ -133,7 +170,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, similarity: float =
     Documents with equal sets form a class, and one of each class is compared. In an index
     bucket each class is first compared with the bucket's smallest id, which joins large groups
     of copies by a star of links. Then only classes of different components are left to
-    compare with each other, so no link between two groups is missed.
+    compare with each other: pair by pair in small buckets, by common edits in crowded ones.
     """
     rows = texts_by_row(docs)
     described = stored(map_batches(rows, _describe(shingle_words),
@@ -149,12 +186,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, similarity: float =
     groups = connected_components(links)
 
     grouped = members.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    open_keys = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low < high").select("key"))
+    open_keys = (grouped.groupBy("key").agg(F.min("component").alias("ref"), F.max("component").alias("high"),
+                                            F.count("*").alias("size"))
+                 .where("ref < high").select("key", "ref", "size"))
     left = stored(grouped.join(open_keys, "key"))
-    a, b = left.alias("a"), left.alias("b")
+    a, b = left.where(F.col("size") <= SMALL_BUCKET).alias("a"), left.alias("b")
     across = (a.join(b, F.expr("a.key = b.key AND a.id < b.id AND a.component <> b.component"))
-              .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
+              .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
+    crowded = left.where(F.col("size") > SMALL_BUCKET).select("ref", "id", "component").distinct()
+    across = (across.union(_pairs_by_edits(crowded, classes, rows, shingle_words, similarity)).distinct()
+              .join(stars, ["a", "b"], "left_anti"))
     more = _confirmed(across, classes, rows, shingle_words, similarity)
     groups = connected_components(links.union(more))
 
