@@ -26,10 +26,10 @@ _SHORT = {"land_bronze": "bronze", "refine_silver": "silver", "publish_serving":
 def final_stage_states(attempts: DataFrame) -> DataFrame:
     """One row per dag run: run_id and the final state of each stage (null when absent).
 
-    A stage's final state is that of its row with the largest try_number.
+    A stage's final state is that of its row with the largest try_number, the latest attempt among equals.
     """
     per_task = attempts.groupBy("dag_run_id", "task_id").agg(
-        F.max_by("state", "try_number").alias("final_state"),
+        F.max_by("state", F.struct("try_number", "attempt_id")).alias("final_state"),
         F.max("run_id").alias("run_id"),
     )
     return per_task.groupBy("dag_run_id").agg(
@@ -66,7 +66,7 @@ def dag_run_outcome_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _FINAL_STATES_SQL = """
-WITH t AS (SELECT dag_run_id, task_id, arg_max(state, try_number) AS st, max(run_id) AS run_id
+WITH t AS (SELECT dag_run_id, task_id, arg_max(state, (try_number, attempt_id)) AS st, max(run_id) AS run_id
            FROM task_attempts GROUP BY dag_run_id, task_id),
 d AS (SELECT dag_run_id, max(run_id) AS run_id,
              max(st) FILTER (WHERE task_id = 'land_bronze') AS bronze_state,

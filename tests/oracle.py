@@ -9,7 +9,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem",
-          "events", "trials", "sim_runs", "task_attempts", "table_commits", "conn_settings")
+          "events", "trials", "sim_runs", "task_attempts", "table_commits", "conn_settings",
+          "lake_files", "estimate_versions")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

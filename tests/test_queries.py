@@ -4,8 +4,8 @@ import pytest
 
 from oracle import assert_same_rows, duck
 from montelake.plans import (
-    diagnostics, estimates, keyed, lake_audit, landing, orchestration, quality, refresh_jobs, runs, secrets,
-    table_jobs,
+    diagnostics, estimates, keyed, lake_audit, lake_files, landing, orchestration, quality, refresh_jobs, restatements,
+    run_report, runs, secrets, table_jobs,
 )
 from montelake.streaming import jobs as stream_jobs
 
@@ -47,6 +47,11 @@ CASES = [
     (lake_audit.latest_snapshot_per_table_query, lake_audit.LATEST_SNAPSHOT_PER_TABLE_SQL),
     (lake_audit.layer_inventory_query, lake_audit.LAYER_INVENTORY_SQL),
     (lake_audit.runs_missing_silver_query, lake_audit.RUNS_MISSING_SILVER_SQL),
+    (lake_files.lake_table_health_query, lake_files.LAKE_TABLE_HEALTH_SQL),
+    (lake_files.lake_retention_query, lake_files.LAKE_RETENTION_SQL),
+    (restatements.estimate_history_query, restatements.ESTIMATE_HISTORY_SQL),
+    (restatements.republish_candidates_query, restatements.REPUBLISH_CANDIDATES_SQL),
+    (run_report.gold_run_report_query, run_report.GOLD_RUN_REPORT_SQL),
     (secrets.connection_settings_resolution_query, secrets.CONNECTION_SETTINGS_RESOLUTION_SQL),
     (secrets.secret_leak_scan_query, secrets.SECRET_LEAK_SCAN_SQL),
     (runs.run_config_validation_query, runs.RUN_CONFIG_VALIDATION_SQL),
@@ -128,7 +133,7 @@ def empty_dir(spark, sf001, tmp_path_factory):
     """Every table with its schema but no rows, apart from the connection records."""
     root = tmp_path_factory.mktemp("empty_tables")
     for name in ("trials", "sim_runs", "task_attempts", "table_commits", "orders", "lineitem", "events",
-                 "customer", "conn_settings"):
+                 "customer", "lake_files", "estimate_versions", "conn_settings"):
         df = spark.read.parquet(f"{sf001}/{name}.parquet")
         df = df if name == "conn_settings" else df.limit(0)
         df.coalesce(1).write.parquet(str(root / f"{name}.parquet"))
