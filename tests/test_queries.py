@@ -4,7 +4,7 @@ import pytest
 
 from oracle import assert_same_rows, duck
 from montelake.plans import (
-    diagnostics, estimates, keyed, lake_audit, lake_files, landing, orchestration, quality, refresh_jobs, restatements,
+    audited, diagnostics, estimates, keyed, lake_audit, lake_files, landing, orchestration, quality, refresh_jobs, restatements,
     run_report, runs, secrets, table_jobs,
 )
 from montelake.streaming import jobs as stream_jobs
@@ -51,6 +51,7 @@ CASES = [
     (lake_files.lake_retention_query, lake_files.LAKE_RETENTION_SQL),
     (restatements.estimate_history_query, restatements.ESTIMATE_HISTORY_SQL),
     (restatements.republish_candidates_query, restatements.REPUBLISH_CANDIDATES_SQL),
+    (audited.audited_publish_query, audited.AUDITED_PUBLISH_SQL),
     (run_report.gold_run_report_query, run_report.GOLD_RUN_REPORT_SQL),
     (secrets.connection_settings_resolution_query, secrets.CONNECTION_SETTINGS_RESOLUTION_SQL),
     (secrets.secret_leak_scan_query, secrets.SECRET_LEAK_SCAN_SQL),
@@ -112,6 +113,16 @@ def test_query_on_tables_with_nulls_and_repeats(spark, odd_dir, duck_odd, query,
     assert_same_rows(query(spark, odd_dir), duck_odd, sql)
 
 
+def test_held_back_runs_keep_every_reason(spark, sf001):
+    trials, runs = estimates.load(spark, sf001, "trials", "sim_runs")
+    silver = estimates.run_estimates(trials, runs)
+    checked = audited.with_hold_reasons(silver, trials, runs).collect()
+    assert len(checked) == silver.count() == len({x.run_id for x in checked})
+    short = {x.run_id for x in diagnostics.run_completeness(trials, runs).where("NOT complete").collect()}
+    assert {x.run_id for x in checked if "incomplete" in x.reasons} == short & {x.run_id for x in checked}
+    assert any(not x.reasons for x in checked)
+
+
 def test_known_values(spark, sf0001, sf001):
     r = table_jobs.estimate_proportion_query(spark, sf0001).first()
     assert (r.n_rows, r.n_hits, r.estimate) == (6000, 1968, 0.328)
