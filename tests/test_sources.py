@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from montelake.sources import jdbc
 from montelake.sources.jdbc import (
     JdbcTarget, UnstorableColumnError, derby_memory_target, overwrite_jdbc, read_jdbc, upsert_jdbc,
 )
@@ -164,6 +165,16 @@ def test_jdbc_overwrite_replaces_rows(spark):
     assert "made-up-pw-1" not in repr(target) and "made-up-pw-1" not in target.url
 
 
+def test_jdbc_overwrite_refuses_rows_that_were_staged_twice(spark, monkeypatch):
+    target = jdbc.derby_memory_target("staged_twice", "estimates")
+    jdbc.overwrite_jdbc(spark.range(3), target)
+    write = jdbc._writer
+    monkeypatch.setattr(jdbc, "_writer", lambda df, *rest: write(df.union(df), *rest))
+    with pytest.raises(RuntimeError, match="8 rows were staged"):
+        jdbc.overwrite_jdbc(spark.range(4), target)
+    assert sorted(x.id for x in jdbc.read_jdbc(spark, target).collect()) == [0, 1, 2]
+
+
 def test_jdbc_rejects_unstorable_columns_before_touching_the_target(spark):
     target = _derby("unstorable_test")
     overwrite_jdbc(spark.range(3), target)
