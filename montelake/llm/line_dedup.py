@@ -4,6 +4,9 @@ Line hashes are winnowed: of every ``window`` consecutive grams (``gram_lines``
 one with the smallest hash becomes a fingerprint. Equal runs have equal fingerprints, so a run of
 ``gram_lines + window - 1`` repeated lines always has one that leads to its first place. From
 there the match is extended to all lines that agree on the same offset, before and after.
+
+A passage can repeat as one or two long lines, so runs of up to ``gram_lines`` lines with at least
+``run_words`` words are fingerprints too, every one of them.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from montelake.llm.common import texts_by_row
 
 ROW = ["doc_id", "text_key"]
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def _lines(text: str = "text") -> Column:
@@ -37,12 +41,38 @@ def _fingerprint_places(window: int) -> Column:
     return F.filter(_upto(n), picked)
 
 
-def remove_repeated_lines(docs: DataFrame, gram_lines: int = 3, window: int = 2) -> DataFrame:
+def _wordy_places(rows: DataFrame, gram_lines: int, run_words: int) -> DataFrame:
+    """Every run of up to ``gram_lines`` lines that has ``run_words`` words or more."""
+    counts = F.transform(_lines(), lambda x: F.regexp_count(x, F.lit(WORD)))
+    lines = (rows.where(F.length("text") >= 2 * run_words - 1)
+             .select(*ROW, F.transform(_lines(), lambda x: F.xxhash64(x)).alias("lines"), counts.alias("words")))
+
+    def grams(n: int) -> Column:
+        starts = F.filter(_upto(F.size("lines") - n + 1),
+                          lambda i: sum((F.get("words", i + k) for k in range(1, n)), F.get("words", i)) >= run_words)
+        return F.transform(starts, lambda i: F.struct(i.alias("line"), F.lit(n).alias("n_lines"),
+                                                      F.xxhash64(F.slice("lines", i + 1, F.lit(n))).alias("gram")))
+
+    return lines.select(*ROW, F.inline(F.concat(*[grams(n) for n in range(1, gram_lines + 1)])))
+
+
+def _later_places(places: DataFrame) -> DataFrame:
+    """The ``places`` whose gram has an earlier ``first`` place; within a row the two must not overlap."""
+    first = (places.groupBy("gram").agg(F.min(F.struct(*ROW, "line")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1").select("gram", "first"))
+    same_row = F.expr("first.doc_id = doc_id AND first.text_key = text_key")
+    return (places.join(first, "gram")
+            .where(F.when(same_row, F.expr("line >= first.line + n_lines"))
+                   .otherwise(F.expr("struct(doc_id, text_key) > struct(first.doc_id, first.text_key)"))))
+
+
+def remove_repeated_lines(docs: DataFrame, gram_lines: int = 3, window: int = 2, run_words: int = 50) -> DataFrame:
     """All rows and columns, with ``text`` less its later repeated runs, and ``n_lines_removed``.
 
-    Every repeated run of at least ``gram_lines + window - 1`` lines is found, shorter ones down
-    to ``gram_lines`` if a fingerprint falls on them; single repeated lines stay. The first place
-    in the order of ``doc_id``, then line, keeps its lines, so one copy of each line remains.
+    Every repeated run of at least ``gram_lines + window - 1`` lines or ``run_words`` words is
+    found, others down to ``gram_lines`` lines if a fingerprint falls on them; one or two short
+    lines that repeat stay. The first place in the order of ``doc_id``, then line, keeps its
+    lines, so one copy of each line remains.
     A text of which nothing is left becomes empty. Rows without ``doc_id`` and null texts stay
     as they are; rows that repeat another one's id and text are treated alike.
     """
@@ -52,13 +82,8 @@ def remove_repeated_lines(docs: DataFrame, gram_lines: int = 3, window: int = 2)
     grams = lines.select(*ROW, F.transform(_upto(F.size("lines") - gram_lines + 1),
                                            lambda i: F.xxhash64(F.slice("lines", i + 1, F.lit(gram_lines)))).alias("grams"))
     places = (grams.select(*ROW, "grams", F.explode(_fingerprint_places(window)).alias("line"))
-              .select(*ROW, "line", F.get("grams", F.col("line")).alias("gram")))
-    first = (places.groupBy("gram").agg(F.min(F.struct(*ROW, "line")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("gram", "first"))
-    same_row = F.expr("first.doc_id = doc_id AND first.text_key = text_key")
-    offsets = (places.join(first, "gram")
-               .where(F.when(same_row, F.expr(f"line >= first.line + {gram_lines}"))
-                      .otherwise(F.expr("struct(doc_id, text_key) > struct(first.doc_id, first.text_key)")))
+              .select(*ROW, "line", F.lit(gram_lines).alias("n_lines"), F.get("grams", F.col("line")).alias("gram")))
+    offsets = (_later_places(places)
                .select(*ROW, F.col("first.doc_id").alias("from_id"), F.col("first.text_key").alias("from_key"),
                        F.expr("line - first.line").alias("offset")).distinct())
     theirs = lines.select(F.col("doc_id").alias("from_id"), F.col("text_key").alias("from_key"),
@@ -66,7 +91,9 @@ def remove_repeated_lines(docs: DataFrame, gram_lines: int = 3, window: int = 2)
     matched = (offsets.join(theirs, ["from_id", "from_key"])
                .join(lines.dropDuplicates(ROW), ROW)
                .select(*ROW, F.explode(F.array_distinct(F.flatten(_repeated_runs(gram_lines)))).alias("line")))
-    removed = matched.groupBy(*ROW).agg(F.collect_set("line").alias("lines"))
+    wordy = (_later_places(_wordy_places(rows, gram_lines, run_words))
+             .select(*ROW, F.explode(F.expr("sequence(line, line + n_lines - 1)")).alias("line")))
+    removed = matched.union(wordy).groupBy(*ROW).agg(F.collect_set("line").alias("lines"))
     return _without(docs, removed)
 
 
