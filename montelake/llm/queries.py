@@ -21,9 +21,9 @@ def substring_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents from which repeated runs of lines were removed, with what is left."""
+    """Every document less its repeated runs of lines, with the number of lines removed."""
     cut = line_dedup.remove_repeated_lines(_table(spark, data_dir, "documents"))
-    return cut.where("n_lines_removed > 0").select("doc_id", "n_lines_removed", "text")
+    return cut.select("doc_id", "n_lines_removed", "text")
 
 
 def secret_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
