@@ -7,14 +7,15 @@ Candidates are verified by the exact similarity of their weighted word shingles.
 Only windows that share a shingle with an item are fingerprinted, as all others have
 similarity zero.
 
-Items are taken in blocks of ``block_items``, so the index that every task holds has a fixed
-bound, whatever the size of the benchmark.
+Items are taken in blocks of ``block_items``, so the items that every task holds have a fixed
+bound, whatever the size of the benchmark. Shingles weigh by the number of items of the whole
+benchmark that have them: each block also has the counts of all shingles that several items
+share, and all other shingles weigh the same.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations, islice
 
@@ -41,11 +42,26 @@ def _shingles(words: Words, text: int, n_words: int) -> np.ndarray:
     return hashes[np.searchsorted(first, low):np.searchsorted(first, high)]
 
 
+class ShingleWeights:
+    """Weights by the number of items that have a shingle: ``shared`` has those of several items, sorted."""
+
+    def __init__(self, n_items: int, shared: np.ndarray, counts: np.ndarray):
+        self.rare, self.shared, self.weights = math.log(1 + n_items), shared, np.log1p(n_items / counts)
+
+    def of(self, shingles: frozenset[int]) -> np.ndarray:
+        hashes = np.fromiter(shingles, np.uint64, len(shingles))
+        found = np.full(len(hashes), self.rare)
+        if len(self.shared):
+            at = np.minimum(np.searchsorted(self.shared, hashes), len(self.shared) - 1)
+            found = np.where(self.shared[at] == hashes, self.weights[at], found)
+        return found
+
+
 class ItemIndex:
-    """Shingles, weights and blocked fingerprints of some benchmark items."""
+    """Shingles and blocked fingerprints of some benchmark items."""
 
-    def __init__(self, items: list[tuple[int, str]], n_words: int, similarity: float):
-        self.n_words, self.similarity = n_words, similarity
+    def __init__(self, items: list[tuple[int, str]], weights: ShingleWeights, n_words: int, similarity: float):
+        self.weights, self.n_words, self.similarity = weights, n_words, similarity
         self.ids, self.lengths, self.sets = [], [], []
         places: list[tuple[int, int, int]] = []
         for item_id, text in items:
@@ -58,9 +74,6 @@ class ItemIndex:
                 self.lengths.append(len(words.hashes))
                 self.sets.append(frozenset(shingles.tolist()))
         self.short_lengths = sorted({n for n in self.lengths if n < n_words})
-        in_items = Counter(h for s in self.sets for h in s)
-        self.rare = math.log(1 + len(self.ids))
-        self.weights = {h: math.log(1 + len(self.ids) / n) for h, n in in_items.items()}
         places.sort()
         self.hashes = np.array([p[0] for p in places], np.uint64)
         self.places = np.array([p[1:] for p in places], np.int64).reshape(-1, 2)
@@ -69,14 +82,10 @@ class ItemIndex:
         self.fingerprints = np.array([self.fingerprint(s) for s in self.sets], np.uint64)
         self.blocks = [self._block(i) for i in range(BLOCKS)]
 
-    def weight(self, shingle: int) -> float:
-        return self.weights.get(shingle, self.rare)
-
     def fingerprint(self, shingles: frozenset[int]) -> np.uint64:
         hashes = mix(np.fromiter(shingles, np.uint64, len(shingles)))
-        weights = np.array([self.weight(s) for s in shingles])
         bits = ((hashes[:, None] >> _SHIFTS) & np.uint64(1)).astype(float) * 2 - 1
-        return ((weights @ bits > 0).astype(np.uint64) << _SHIFTS).sum(dtype=np.uint64)
+        return ((self.weights.of(shingles) @ bits > 0).astype(np.uint64) << _SHIFTS).sum(dtype=np.uint64)
 
     def _block_value(self, fingerprint: int, block: int) -> int:
         return (fingerprint >> _EDGES[block]) & ((1 << (_EDGES[block + 1] - _EDGES[block])) - 1)
@@ -96,7 +105,7 @@ class ItemIndex:
         return [i for i in some if (int(self.fingerprints[i]) ^ fingerprint).bit_count() <= RADIUS]
 
     def similar(self, a: frozenset[int], b: frozenset[int]) -> float:
-        return sum(map(self.weight, a & b)) / sum(map(self.weight, a | b))
+        return float(self.weights.of(a & b).sum() / self.weights.of(a | b).sum())
 
     def windows(self, words: Words) -> Iterator[tuple[int, int, frozenset[int]]]:
         """First word, length and shingles of the item-sized windows that share a shingle with an item."""
@@ -130,10 +139,31 @@ class ItemIndex:
         return {key: (score, int(-place)) for key, (score, place) in best.items()}
 
 
+def _list_shingles(n_words: int):
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            for row in range(len(batch)):
+                for words in split_words(batch.column("text").slice(row, 1), lower=True):
+                    if len(words.hashes):
+                        shingles = np.unique(_shingles(words, 0, n_words))
+                        yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64))], ["shingle"])
+    return run
+
+
+def _weights(items: DataFrame, n_words: int) -> ShingleWeights:
+    shared = (map_batches(items.select("text"), _list_shingles(n_words), "shingle long")
+              .groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").toArrow())
+    shingles, counts = (shared.column(c).to_numpy() for c in ("shingle", "n"))
+    order = np.argsort(shingles.view(np.uint64))
+    n_items = items.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).count()
+    return ShingleWeights(n_items, shingles.view(np.uint64)[order], counts[order])
+
+
 def _blocks(benchmark: DataFrame, n_words: int, similarity: float, block_items: int) -> Iterator[ItemIndex]:
-    items = benchmark.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit(""))).distinct().toLocalIterator()
-    while block := [tuple(x) for x in islice(items, block_items)]:
-        yield ItemIndex(block, n_words, similarity)
+    items = benchmark.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).distinct()
+    weights, rows = _weights(items, n_words), items.toLocalIterator()
+    while block := [tuple(x) for x in islice(rows, block_items)]:
+        yield ItemIndex(block, weights, n_words, similarity)
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, similarity: float = 0.8,
