@@ -49,7 +49,7 @@ def sharding_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents shuffled into eight shards of equal row counts."""
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = _table(spark, data_dir, "documents").select(
-        "doc_id", F.when(F.col("text").isNull(), 0).otherwise(F.octet_length(text) + 1).cast("long").alias("size"),
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"))
     dealt = sharding.shuffle_into_shards(rows)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"),
