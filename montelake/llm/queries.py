@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from montelake.llm import bpe, decontamination, exact_dedup, line_dedup, near_dedup, secret_scan, sharding, substring_dedup, toxicity
+from montelake.llm import (
+    bpe, decontamination, exact_dedup, lexical_search, line_dedup, near_dedup, packing, secret_scan, sharding, substring_dedup,
+    toxicity, whitening,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,3 +89,29 @@ def near_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owner and size of every document's group of equal texts."""
     return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def lexical_search_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def packing_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 2048 tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = packing.pack_documents(_table(spark, data_dir, "documents"), path)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def whitening_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings in steps of 1/64 on their first 16 whitened components, a row for each vector and component."""
+    rows = whitening.usable_vectors(_table(spark, data_dir, "embeddings"), "embedding").select(
+        "vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000).alias("vector"))
+    fitted = whitening.fit_whitening(rows)
+    n = F.lit(fitted.n).cast("long")
+    away = F.zip_with("vector", F.array(*map(F.lit, fitted.sums)), lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    squares = F.aggregate(away, F.lit(0).cast("long"), lambda total, a: F.try_add(total, F.try_multiply(a, a)))
+    share = F.array(*[F.lit(float(v / fitted.total_variance)) for v in fitted.variances])
+    return (whitening.whiten(rows, fitted).select("vec_id", squares.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+                    F.get(share, "at").alias("explained"), F.lit(fitted.identity_error).alias("identity_error")))
