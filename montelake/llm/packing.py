@@ -52,7 +52,7 @@ class ByteEncoder:
     def encode(self, text: str) -> np.ndarray:
         try:
             return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4")
-        except Exception:  # its pattern search gives up on very long runs of white space
+        except ValueError:  # its pattern search gives up on very long runs of white space
             return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
 
 
