@@ -24,6 +24,8 @@ from montelake.llm.words import mix, split_words
 COMPONENTS, MISS = 40, 5e-4
 #: Index buckets up to this size are compared pair by pair, which stays linear in the documents.
 SMALL_BUCKET = 12
+#: Slots in which shingles are counted to tell rare ones from common ones, and the width of size classes as a logarithm.
+FREQUENCY_SLOTS, SIZE_CLASS = 1 << 18, math.log(1.04)
 _FACTORS = mix(np.arange(1001, 1001 + COMPONENTS, dtype=np.uint64)) | np.uint64(1)
 _PLACES = mix(np.arange(2001, 2001 + COMPONENTS, dtype=np.uint64)) | np.uint64(1)
 
@@ -102,19 +104,24 @@ def _list_sets(n_words: int):
 
 
 def _sets_of(ids: DataFrame, classes: DataFrame, docs: DataFrame, n_words: int) -> DataFrame:
-    """``id`` and full ``shingles`` of the classes that ``ids`` names."""
+    """``id`` and full ``shingles`` of the classes that ``ids`` names, each once."""
     wanted = ids.distinct().join(classes.select("id", "text_key"), "id")
     texts = docs.select(F.col("doc_id").alias("id"), "text_key", "text").join(wanted, ["id", "text_key"])
-    return map_batches(texts.select("id", "text"), _list_sets(n_words), "id long, shingles array<long>")
+    return map_batches(texts.select("id", "text"), _list_sets(n_words), "id long, shingles array<long>").dropDuplicates(["id"])
+
+
+def _alike(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose set sizes and signatures allow the similarity."""
+    known = classes.select("id", F.col("n_shingles").alias("n"), "signature")
+    of_a, of_b = (known.select(*[F.col(c).alias(f"{c}_{side}") for c in known.columns]) for side in "ab")
+    return (pairs.join(of_a, F.col("a") == F.col("id_a")).join(of_b, F.col("b") == F.col("id_b"))
+            .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * round(similarity * 100))
+            .where(_differences("signature_a", "signature_b") < 2 * chunks_for(similarity)).select("a", "b"))
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n_words: int, similarity: float) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
-    signatures = classes.select("id", "signature")
-    near = (pairs.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("of_a")), "a")
-            .join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("of_b")), "b")
-            .where(_differences("of_a", "of_b") < 2 * chunks_for(similarity)).select("a", "b"))
-    near = stored(near)
+    near = stored(pairs)
     sets = _sets_of(near.select(F.col("a").alias("id")).union(near.select("b")), classes, docs, n_words)
     common = F.size(F.array_intersect("of_a", "of_b"))
     return (near.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
@@ -123,35 +130,62 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n_words: i
             .select("a", "b"))
 
 
-def _pairs_by_edits(members: DataFrame, classes: DataFrame, docs: DataFrame, n_words: int, similarity: float) -> DataFrame:
-    """Pairs (a, b) of different components that can be similar, for ``members`` (ref, id, component).
+def _shingles(column: pa.Array):
+    return (np.asarray(x.values) for x in column)
+
+
+def _count_slots(batches: Batches) -> Batches:
+    total = np.zeros(FREQUENCY_SLOTS, np.int64)
+    for batch in batches:
+        for shingles in _shingles(batch.column("shingles")):
+            total += np.bincount(shingles % FREQUENCY_SLOTS, minlength=FREQUENCY_SLOTS)
+    slot = np.nonzero(total)[0]
+    yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], ["slot", "n"])
+
+
+def _rarest(frequency: np.ndarray, percent: int):
+    """Rows by which two similar sets meet: shingles, rarest first, with the size class of the smaller set."""
+    def common(a, b):
+        return -(-percent * (a + b) // (100 + percent))
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            for row, shingles in enumerate(_shingles(batch.column("shingles"))):
+                n = len(shingles)
+                shingles = shingles[np.lexsort((shingles, frequency[shingles % FREQUENCY_SLOTS]))]
+                sizes = np.arange(-(-percent * n // 100), n + 1)
+                classes, first = np.unique((np.log(sizes) / SIZE_CLASS).astype(np.int32), return_index=True)
+                lengths = np.append(n - common(n, sizes[first]) + 1, n - common(n, n) + 1)
+                size_class = np.repeat(np.append(classes, classes[-1]), lengths)
+                larger = np.repeat(np.arange(len(lengths)) < len(classes), lengths)
+                item = np.concatenate([shingles[:length] for length in lengths])
+                same = pa.array(np.full(len(item), row))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(same), batch.column("component").take(same), pa.array(np.full(len(item), n)),
+                     pa.array(item), pa.array(size_class), pa.array(larger)], ["id", "component", "n", "item", "size_class", "larger"])
+    return run
+
+
+def _pairs_by_shingles(members: DataFrame, classes: DataFrame, docs: DataFrame, n_words: int, similarity: float) -> DataFrame:
+    """Pairs (a, b) of ``members`` (id, component) that can be similar; none that is goes missing.
 
-    Members of one ``ref`` are described by their edits: the shingles that only one of member and
-    ref has. With q = (1 - s) / (1 + s), x and y are similar when at most q * (|x| + |y|) shingles
-    are in one of them alone. If x is not similar to ref, that takes common edits, more than
-    (edits(y) - q * (|y| - |ref|)) / 2 of them and at least (edits(x) - q * (|x| + |ref|)) / (1 + q).
-    Two sets with k common items share one among the first n - k + 1 of each in any fixed order, so
-    only those are joined. New shingles come first, as few copies share them. No similar pair
-    is lost, and copies that were edited in different places never meet.
+    Sets of m and n shingles are similar when they share at least k = s * (m + n) / (1 + s). In any
+    fixed order, their first common shingle then has at least k - 1 others after it in both. So
+    only the first n - k + 1 of each can bring them together. Rare shingles come first: a
+    passage that many texts share joins none that differ otherwise. As k depends on
+    both sizes, larger sets look for smaller ones by size class. The order rests on counts by hash slot, which
+    are as many for any corpus.
     """
-    sets = stored(_sets_of(members.select("id").union(members.select("ref")), classes, docs, n_words))
-    percent = round(similarity * 100)
-    edits = (members.join(sets.withColumnRenamed("shingles", "own"), "id")
-             .join(sets.select(F.col("id").alias("ref"), F.col("shingles").alias("base")), "ref")
-             .select("ref", "id", "component", F.size("own").alias("n"), F.size("base").alias("n_base"),
-                     F.concat(F.array_sort(F.array_except("own", "base")),
-                              F.array_sort(F.array_except("base", "own"))).alias("items"))
-             .withColumn("far", F.expr(f"size(items) * {100 + percent} - {100 - percent} * (n + n_base)"))
-             .withColumn("short", F.expr(f"size(items) - (size(items) * {100 + percent} - {100 - percent} * (n - n_base))"
-                                         f" div {2 * (100 + percent)}"))
-             .withColumn("long", F.expr("IF(far > 0, size(items) - greatest(1, ceil(far / 200)) + 1, short)")))
-    rows = stored(edits.select("ref", "id", "component", (F.col("far") > 0).alias("far"), "short",
-                               F.posexplode(F.slice("items", F.lit(1), F.greatest("short", "long").cast("int"))).alias("at", "item"))
-                  .select("ref", "id", "component", "far", "item", (F.col("at") < F.col("short")).alias("early")))
-    a, b = rows.where("early").alias("a"), rows.where("far").alias("b")
-    shared = a.join(b, F.expr("a.ref = b.ref AND a.item = b.item AND a.component <> b.component AND (b.early OR NOT a.far)"))
-    to_ref = rows.where("NOT far AND component <> ref").select(F.col("ref").alias("a"), F.col("id").alias("b"))
-    return shared.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).union(to_ref)
+    sets = stored(_sets_of(members.select("id"), classes, docs, n_words).join(members, "id"))
+    counts = map_batches(sets.select("shingles"), _count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(FREQUENCY_SLOTS, np.int64)
+    frequency[counts.column("slot").to_numpy()] = counts.column("n").to_numpy()
+    rows = stored(map_batches(sets, _rarest(frequency, round(similarity * 100)),
+                              "id long, component long, n long, item long, size_class int, larger boolean"))
+    a, b = rows.where("NOT larger").alias("a"), rows.where("larger").alias("b")
+    met = a.join(b, F.expr("a.item = b.item AND a.size_class = b.size_class AND a.component <> b.component "
+                           "AND (a.n < b.n OR a.n = b.n AND a.id < b.id)"))
+    return met.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
 def _differences(a: str, b: str):
@@ -170,33 +204,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, similarity: float =
     Documents with equal sets form a class, and one of each class is compared. In an index
     bucket each class is first compared with the bucket's smallest id, which joins large groups
     of copies by a star of links. Then only classes of different components are left to
-    compare with each other: pair by pair in small buckets, by common edits in crowded ones.
+    compare with each other: pair by pair in small buckets, by rare common shingles in crowded ones.
     """
     rows = texts_by_row(docs)
     described = stored(map_batches(rows, _describe(shingle_words),
                                         "doc_id long, text_key long, n_shingles long, set_key binary, signature binary"))
     classes = stored(described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key")
-                          .agg(F.min(F.struct("doc_id", "text_key", "signature")).alias("first"))
-                          .select("set_key", F.col("first.doc_id").alias("id"), "first.text_key", "first.signature"))
+                          .agg(F.min(F.struct("doc_id", "text_key", "signature", "n_shingles")).alias("first"))
+                          .select("set_key", F.col("first.doc_id").alias("id"), "first.text_key", "first.signature", "first.n_shingles"))
     keys = map_batches(classes.select("id", "signature"), _index_keys(chunks_for(similarity)), "key long, id long")
     buckets = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     members = stored(keys.join(buckets.select("key", "first"), "key"))
     stars = members.where("first < id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(_confirmed(stars, classes, rows, shingle_words, similarity))
+    links = stored(_confirmed(_alike(stars, classes, similarity), classes, rows, shingle_words, similarity))
     groups = connected_components(links)
 
     grouped = members.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    open_keys = (grouped.groupBy("key").agg(F.min("component").alias("ref"), F.max("component").alias("high"),
+    open_keys = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                             F.count("*").alias("size"))
-                 .where("ref < high").select("key", "ref", "size"))
+                 .where("low < high").select("key", "size"))
     left = stored(grouped.join(open_keys, "key"))
     a, b = left.where(F.col("size") <= SMALL_BUCKET).alias("a"), left.alias("b")
     across = (a.join(b, F.expr("a.key = b.key AND a.id < b.id AND a.component <> b.component"))
-              .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
-    crowded = left.where(F.col("size") > SMALL_BUCKET).select("ref", "id", "component").distinct()
-    across = (across.union(_pairs_by_edits(crowded, classes, rows, shingle_words, similarity)).distinct()
-              .join(stars, ["a", "b"], "left_anti"))
-    more = _confirmed(across, classes, rows, shingle_words, similarity)
+              .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
+    crowded = left.where(F.col("size") > SMALL_BUCKET).select("id", "component").distinct()
+    pairs = _alike(across, classes, similarity).union(_pairs_by_shingles(crowded, classes, rows, shingle_words, similarity))
+    more = _confirmed(pairs.distinct(), classes, rows, shingle_words, similarity)
     groups = connected_components(links.union(more))
 
     owners = (classes.join(groups, "id", "left")
@@ -210,7 +243,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, similarity: float =
 def keep_first_of_group(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``docs`` without the documents whose near-duplicate group has a smaller ``doc_id``; all columns stay.
 
-    Only the ids that go are joined, so a row without ``doc_id`` stays.
+    Of rows with the same ``doc_id`` and text one stays. Rows without ``doc_id`` all do.
     """
     gone = near_duplicates(docs, shingle_words, similarity).where("NOT kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    kept = docs.join(gone, "doc_id", "left_anti")
+    repeated = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    return (kept.join(repeated, "doc_id", "left_anti")
+            .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])))
