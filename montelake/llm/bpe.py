@@ -3,7 +3,7 @@
 New words of a batch are encoded together: an index maps each adjacent pair to all its
 positions, and the merge rules that occur are applied in ascending rank, each at all its
 positions at once, which updates only the lists of the neighbouring pairs. Words repeat, so a
-worker keeps what it has encoded, up to a bound.
+task keeps what it has encoded, up to a bound, and releases it at its end.
 
 The vocabulary file is the JSON of the tokenizers library for a BPE model that marks word
 ends, lowers the case and drops white space. Token ids are unsigned 32-bit integers, little-endian,
@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from montelake.llm.common import Batches, map_batches
 
-#: Words that a worker keeps encoded before it starts anew.
-KEPT_WORDS = 200_000
-_SLICE_CHARACTERS = 1 << 20
+#: Bytes of encoded words, with what Python adds to each, that a task keeps before it starts anew.
+KEPT_BYTES, _ENTRY_BYTES = 32 << 20, 180
+_SLICE_CHARACTERS = 1 << 17
 #: Above Latin letters, Unicode versions and composed forms matter; the library handles those texts.
 _BEYOND_LATIN = re.compile("[^\x00-\x1b\x20-ɏ]")
 
@@ -53,9 +53,10 @@ class WordEncoder:
         self.special = {x["content"]: array("I", [x["id"]]).tobytes() for x in spec["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.library = Tokenizer.from_str(vocabulary)
+        self.normalizer = Tokenizer.from_str(vocabulary).normalizer
         self.characters = byte_characters()
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def pieces(self, text: str) -> list[str]:
         """Words of a text, special tokens included."""
@@ -65,14 +66,14 @@ class WordEncoder:
         return self._words(text)
 
     def _words(self, text: str) -> list[str]:
-        text = self.library.normalizer.normalize_str(text) if _BEYOND_LATIN.search(text) else text.lower()
+        text = self.normalizer.normalize_str(text) if _BEYOND_LATIN.search(text) else text.lower()
         return self.words.findall(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of every text."""
         pieces = [self.pieces(text) for text in texts]
-        if len(self.known) > KEPT_WORDS:
-            self.known = {}
+        if self.known_bytes > KEPT_BYTES:
+            self.known, self.known_bytes = {}, 0
         new = set().union(*pieces) - self.known.keys() - self.special.keys()
         self.known.update(self.special)
         self.learn(list(new))
@@ -117,17 +118,7 @@ class WordEncoder:
                     note(before[position])
         for word, start, end in zip(words, starts, [*starts[1:], len(symbols)]):
             self.known[word] = array("I", [s for s in symbols[start:end] if s >= 0]).tobytes()
-
-
-_ENCODERS: dict[int, WordEncoder] = {}
-
-
-def _encoder(vocabulary: str) -> WordEncoder:
-    """One encoder for each worker process and vocabulary, so that words stay known between tasks."""
-    key = hash(vocabulary)
-    if key not in _ENCODERS:
-        _ENCODERS[key] = WordEncoder(vocabulary)
-    return _ENCODERS[key]
+            self.known_bytes += _ENTRY_BYTES + len(word) + len(self.known[word])
 
 
 def encode_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -139,7 +130,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     vocabulary = Path(vocabulary_path).read_text(encoding="utf-8")
 
     def run(batches: Batches) -> Batches:
-        encoder = _encoder(vocabulary)
+        encoder = WordEncoder(vocabulary)
         for batch in batches:
             texts, part, size, start = batch.column("text"), [], 0, 0
             for row in range(len(batch)):
