@@ -9,9 +9,10 @@ Parquet has no transaction log, so a Parquet overwrite writes the new rows to a
 sibling staging directory first and then swaps directories by rename. The
 replaced version stays beside the table (``_<name>.replaced-<stamp>``) for the
 retention policy of the deployment to prune. The swap assumes one writer per
-table and is two renames, not one atomic step: a reader between them,
-or after a writer that stopped there, reads the previous version, and the next
-write puts it back first. With Delta the format's own
+table and is two renames, not one atomic step. A note beside the table names both
+directories while it lasts: a reader between them, or after a writer that
+stopped there, reads the previous version, and the next write puts it back
+first. A table that was removed has no swap under way and stays removed. With Delta the format's own
 transaction log gives the same guarantees atomically and for concurrent
 writers, and is the recommended format on object stores where a rename is a
 copy.
@@ -86,18 +87,27 @@ def _require_format(spark: SparkSession, fmt: str) -> None:
         ) from exc
 
 
+def _swap_note(spark: SparkSession, target):
+    return _jvm(spark).org.apache.hadoop.fs.Path(target.getParent(), f"_{target.getName()}.swap")
+
+
 def _current_path(spark: SparkSession, table: Table) -> str | None:
-    """Where the latest complete version lies: the table's path, or the version last moved aside
-    when an overwrite stopped before the new one was in place."""
+    """Where the latest complete version lies: the table's path, or the version moved aside
+    by an overwrite that stopped before the new one was in place."""
     fs, target = _fs_and_path(spark, table.path.rstrip("/"))
     if fs.exists(target):
         return table.path
-    if table.fmt == "delta" or not fs.exists(target.getParent()):
+    note = _swap_note(spark, target)
+    if table.fmt == "delta" or not fs.exists(note):
         return None
-    prefix = f"_{target.getName()}.replaced-"
-    kept = sorted((st.getModificationTime(), st.getPath().toString()) for st in fs.listStatus(target.getParent())
-                  if st.getPath().getName().startswith(prefix))
-    return kept[-1][1] if kept else None
+    stream = fs.open(note)
+    try:
+        kept, staged = _jvm(spark).org.apache.commons.io.IOUtils.toString(stream, "UTF-8").splitlines()
+    finally:
+        stream.close()
+    kept, staged = (_fs_and_path(spark, path)[1] for path in (kept, staged))
+    # once the new version has left its staging place the swap was complete, and the table was removed later
+    return kept.toString() if fs.exists(kept) and fs.exists(staged) else None
 
 
 def _recover(spark: SparkSession, table: Table) -> None:
@@ -192,11 +202,18 @@ def _place(spark: SparkSession, fs, staged, target, token: str, table: Table) ->
     jvm = _jvm(spark)
     if fs.exists(target):
         kept = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{target.getName()}.replaced-{token}")
+        note = _swap_note(spark, target)
+        out = fs.create(note, True)
+        try:
+            out.write(bytearray(f"{kept.toString()}\n{staged.toString()}".encode()))
+        finally:
+            out.close()
         if not fs.rename(target, kept):
             raise OSError(f"could not move the previous version of {table.path} aside")
         if not fs.rename(staged, target):
             fs.rename(kept, target)
             raise OSError(f"could not move the new version of {table.path} in place")
+        fs.delete(note, False)  # our own note from this call
     else:
         fs.mkdirs(target.getParent())
         if not fs.rename(staged, target):

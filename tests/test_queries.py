@@ -4,8 +4,8 @@ import pytest
 
 from oracle import assert_same_rows, duck
 from montelake.plans import (
-    audited, diagnostics, estimates, keyed, lake_audit, lake_files, landing, orchestration, quality, refresh_jobs, restatements,
-    run_report, runs, secrets, table_jobs,
+    audited, diagnostics, estimates, incremental, keyed, lake_audit, lake_files, landing, orchestration, quality, refresh_jobs,
+    restatements, run_report, runs, samples, secrets, serving_changes, submitted, table_jobs,
 )
 from montelake.streaming import jobs as stream_jobs
 
@@ -79,6 +79,12 @@ CASES = [
     (refresh_jobs.full_refresh_query, refresh_jobs.SILVER_REFINE_ESTIMATES_SQL),
     (refresh_jobs.refresh_resume_after_failure_query, refresh_jobs.SILVER_REFINE_ESTIMATES_SQL),
     (refresh_jobs.lineitem_return_share_refresh, refresh_jobs.LINEITEM_RETURN_SHARE_REFRESH_SQL),
+    (submitted.submitted_orders_refresh_query, submitted.SUBMITTED_ORDERS_REFRESH_SQL),
+    (incremental.incremental_daily_refresh_query, incremental.INCREMENTAL_DAILY_REFRESH_SQL),
+    (serving_changes.serving_delta_publish_query, serving_changes.SERVING_DELTA_PUBLISH_SQL),
+    (serving_changes.consistent_sales_publish_query, serving_changes.CONSISTENT_SALES_PUBLISH_SQL),
+    (samples.return_share_intervals_query, samples.RETURN_SHARE_INTERVALS_SQL),
+    (samples.order_audit_sample_query, samples.ORDER_AUDIT_SAMPLE_SQL),
     (landing.trial_landing_bronze_query, landing.TRIAL_LANDING_BRONZE_SQL),
     (landing.silver_trials_refine_query, landing.SILVER_TRIALS_REFINE_SQL),
     (stream_jobs.stream_land_trials_bronze_query, stream_jobs.STREAM_LAND_TRIALS_BRONZE_SQL),
@@ -144,7 +150,7 @@ def empty_dir(spark, sf001, tmp_path_factory):
     """Every table with its schema but no rows, apart from the connection records."""
     root = tmp_path_factory.mktemp("empty_tables")
     for name in ("trials", "sim_runs", "task_attempts", "table_commits", "orders", "lineitem", "events",
-                 "customer", "lake_files", "estimate_versions", "conn_settings"):
+                 "customer", "nation", "lake_files", "estimate_versions", "conn_settings"):
         df = spark.read.parquet(f"{sf001}/{name}.parquet")
         df = df if name == "conn_settings" else df.limit(0)
         df.coalesce(1).write.parquet(str(root / f"{name}.parquet"))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from montelake.sources import jdbc
+from montelake.sources import credentials, jdbc, tables
 from montelake.sources.jdbc import (
     JdbcTarget, UnstorableColumnError, derby_memory_target, overwrite_jdbc, read_jdbc, upsert_jdbc,
 )
@@ -251,10 +251,108 @@ def test_allowed_schema_change_takes_the_new_schema(spark, sf001, tmp_path):
     assert back.count() == runs.count()
 
 
+def stop_between_renames(spark, table, folder):
+    """An overwrite that ends, as if its process was killed, once the old version has been moved aside."""
+    real = tables._fs_and_path(spark, table.path)[0]
+
+    class Killed(BaseException):
+        pass
+
+    class Files:
+        renames = 0
+
+        def __getattr__(self, name):
+            return getattr(real, name)
+
+        def rename(self, a, b):
+            if Files.renames:
+                raise Killed
+            Files.renames += 1
+            return real.rename(a, b)
+
+    _, target, staging = tables._staging_for(spark, table, "killed")
+    spark.range(9).write.parquet(staging.toString())
+    with pytest.raises(Killed):
+        tables._place(spark, Files(), staging, target, "killed", table)
+    assert not (folder / "t").exists()
+
+
+def test_a_removed_table_stays_removed(spark, tmp_path):
+    table = Table(str(tmp_path / "t"))
+    for rows in (3, 4):
+        overwrite_table(spark.range(rows), table)
+    (tmp_path / "t").rename(tmp_path / "elsewhere")
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, table)
+    assert not tables.table_exists(spark, table)
+    overwrite_table(spark.createDataFrame([("a",)], "name string"), table)
+    assert read_table(spark, table).columns == ["name"]
+
+
+def test_a_table_removed_after_a_recovered_stop_stays_removed(spark, tmp_path):
+    table = Table(str(tmp_path / "t"))
+    overwrite_table(spark.range(3), table)
+    stop_between_renames(spark, table, tmp_path)
+    overwrite_table(spark.range(5), table)
+    (tmp_path / "t").rename(tmp_path / "elsewhere")
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, table)
+
+
+@pytest.mark.parametrize("earlier", [None, "id long", "id long, v string"])
+def test_every_publish_is_counted_before_it_is_served(spark, monkeypatch, earlier):
+    target = _derby(f"counted_{len(earlier or '')}")
+    first = spark.createDataFrame([(1, "a")], "id long, v string")
+    if earlier:
+        overwrite_jdbc(first.select(*[c.split()[0] for c in earlier.split(", ")]), target)
+    else:
+        overwrite_jdbc(first, _derby("counted_0", "serving.other"))  # creates the database and its schema
+    write = jdbc._writer
+    monkeypatch.setattr(jdbc, "_writer", lambda df, *rest: write(df.union(df), *rest))
+    for publish in (overwrite_jdbc, lambda df, t: upsert_jdbc(df, t, ["id"])):
+        if earlier == "id long" and publish is not overwrite_jdbc:
+            continue
+        with pytest.raises(RuntimeError, match="staged"):
+            publish(spark.createDataFrame([(1, "x"), (2, "y")], "id long, v string"), target)
+        assert jdbc._exists(spark, target) == bool(earlier)
+        if earlier:
+            assert [r.id for r in read_jdbc(spark, target).collect()] == [1]
+
+
+def test_tables_change_together_or_not_at_all(spark):
+    one, two = _derby("together", "serving.one"), _derby("together", "serving.two")
+    jdbc.overwrite_together([(spark.range(2), one), (spark.range(3), two)])
+    # the second table refuses the null, after the first one's rows were replaced in the same transaction
+    jdbc._execute(spark, two, ['ALTER TABLE serving.two ADD CONSTRAINT filled CHECK ("id" < 50)'])
+    with pytest.raises(Exception):
+        jdbc.overwrite_together([(spark.range(7), one), (spark.range(90, 99), two)])
+    assert (read_jdbc(spark, one).count(), read_jdbc(spark, two).count()) == (2, 3)
+    with pytest.raises(ValueError):
+        jdbc.overwrite_together([(spark.range(1), one), (spark.range(1), _derby("elsewhere"))])
+
+
+def test_a_test_store_gets_its_keys_without_showing_them(spark, tmp_path):
+    # made-up keys of a store that does not exist
+    record = '{"s3a.endpoint": "http://store.test:9000 ", "s3a.access.key": "made-up-user", "s3a.secret.key": "made-up-secret"}'
+    conns = spark.createDataFrame([("lake_store", record), ("half", '{"s3a.endpoint": "http://x"}')], "conn_id string, extra string")
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    with credentials.object_store(spark, conns, folder=str(tmp_path)) as endpoint:
+        assert endpoint == hadoop.get("fs.s3a.endpoint") == "http://store.test:9000"
+        assert "".join(hadoop.getPassword("fs.s3a.secret.key")) == "made-up-secret"
+        settings = [entry.toString() for entry in hadoop.iterator()] + [" ".join(x) for x in spark.sparkContext.getConf().getAll()]
+        assert len(settings) > 100 and not any("made-up" in x for x in settings)
+        assert not any(b"made-up-secret" in f.read_bytes() for f in tmp_path.iterdir())
+    assert not [f for f in tmp_path.iterdir() if f.suffix == ".jceks"] and hadoop.get(credentials.PROVIDERS) is None
+    with pytest.raises(KeyError):
+        with credentials.object_store(spark, conns, "half", str(tmp_path)):
+            pass
+    assert credentials.credential_store_uri("hdfs://nn:8020/tmp/x.jceks") == "jceks://hdfs@nn:8020/tmp/x.jceks"
+
+
 def test_a_stop_between_the_renames_loses_no_rows(spark, tmp_path):
     table = Table(str(tmp_path / "t"))
     overwrite_table(spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string"), table)
-    (tmp_path / "t").rename(tmp_path / "_t.replaced-20260101T000000-00000000")
+    stop_between_renames(spark, table, tmp_path)
     assert read_table(spark, table).count() == 2
     upsert_table(spark.createDataFrame([(2, "c"), (3, "d")], "id long, v string"), table, ["id"])
     assert sorted(map(tuple, read_table(spark, table).collect())) == [(1, "a"), (2, "c"), (3, "d")]

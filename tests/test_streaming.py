@@ -95,6 +95,24 @@ def test_late_first_deliveries_are_kept_and_late_copies_dropped(spark, landing,
         assert sorted(r.trial_id for r in read_table(spark, bronze).collect()) == [0, 1, 2, 3, 4, 9, 10]
 
 
+def test_files_with_old_time_stamps_are_landed(spark, landing, tmp_path):
+    chunks, bronze = _chunks(), Table(str(tmp_path / "bronze"))
+    _write(landing, 0, chunks[0])
+    streams.await_all(streams.land_trials_stream(spark, landing, bronze, str(tmp_path / "ck"), archive=str(tmp_path / "done")))
+    _write(landing, 1, chunks[1])
+    month_ago = time.time() - 30 * 86400
+    os.utime(os.path.join(landing, "chunk-001.parquet"), (month_ago, month_ago))
+    _write(landing, 2, chunks[2])
+    for _ in range(2):
+        streams.await_all(streams.land_trials_stream(spark, landing, bronze, str(tmp_path / "ck"), archive=str(tmp_path / "done")))
+    landed = read_table(spark, bronze)
+    assert sorted(r.trial_id for r in landed.collect()) == sorted({r[0] for c in chunks[:3] for r in c})
+    # the jobs behind the landed table see the old trials as well
+    alerts = Table(str(tmp_path / "alerts"))
+    streams.await_all(streams.late_trial_alerts_stream(spark, bronze.path, alerts, str(tmp_path / "alerts-ck"), late_after_seconds=0))
+    assert read_table(spark, alerts).count() == landed.count()
+
+
 def test_running_estimates_equal_the_batch_job(spark, landing, tmp_path):
     chunks = _chunks()
     runs = spark.createDataFrame([(1, None, None), (2, 0.5, None)], "run_id long, radius double, scale double")
