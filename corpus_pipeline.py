@@ -18,8 +18,10 @@ from montelake.workspace import scratch_path
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier finds more likely toxic than not go."""
-    scored = toxicity.score_toxicity(docs, queries.toxicity_model(spark, docs, data_dir))
-    return scored.where("toxicity < 0.5").select(*docs.columns)
+    # under numbers, as a column of the input may have the name of the score
+    numbered = docs.toDF(*[c if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)])
+    scored = toxicity.score_toxicity(numbered, queries.toxicity_model(spark, docs, data_dir))
+    return scored.where("toxicity < 0.5").drop("toxicity").toDF(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
