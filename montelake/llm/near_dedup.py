@@ -230,9 +230,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, similarity: float =
     crowded = left.where(F.col("size") > SMALL_BUCKET).select("id", "component").distinct()
     pairs = _alike(across, classes, similarity).union(_pairs_by_shingles(crowded, classes, rows, shingle_words, similarity))
     more = _confirmed(pairs.distinct(), classes, rows, shingle_words, similarity)
-    groups = connected_components(links.union(more))
+    # the groups found so far are the nodes that further links join, few as they are
+    of_a, of_b = (groups.select(F.col("id").alias(side), F.col("component").alias(f"component_{side}")) for side in "ab")
+    joined = connected_components(more.join(of_a, "a", "left").join(of_b, "b", "left").select(
+        F.coalesce("component_a", "a").alias("a"), F.coalesce("component_b", "b").alias("b")))
 
-    owners = (classes.join(groups, "id", "left")
+    owners = (classes.select("set_key", "id").join(groups, "id", "left")
+              .select("set_key", F.coalesce("component", "id").alias("id")).join(joined, "id", "left")
               .select("set_key", F.coalesce("component", "id").alias("component_id")))
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (described.join(owners, "set_key", "left").withColumn("component_id", own)
