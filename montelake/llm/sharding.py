@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: Largest number of partitions in the matrix, which is the part that the driver holds.
 MAX_PARTITIONS = 1 << 14
+#: Equal rows that are numbered at a time, which bounds the array of their numbers.
+COPIES_AT_ONCE = 1 << 16
 
 
 def draw_hypergeometric(rng: random.Random, wanted: int, others: int, draws: int) -> int:
@@ -70,33 +72,41 @@ def communication_matrix(sizes: list[int], n_shards: int, seed: int) -> list[lis
     return matrix
 
 
+def number_copies(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``_copy``, which counts equal rows from 0. They are counted, not gathered."""
+    counted = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_last"))
+    blocks = counted.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), "_last", F.lit(COPIES_AT_ONCE).cast("long"))))
+    numbers = F.sequence("_from", F.least("_last", F.col("_from") + COPIES_AT_ONCE - 1))
+    return blocks.select(*rows.columns, F.explode(numbers).alias("_copy"))
+
+
 def shuffle_into_shards(rows: DataFrame, n_shards: int = 8, seed: int = 0, rows_per_partition: int = 1 << 12) -> DataFrame:
     """``rows`` with ``shard`` (0 to n_shards - 1) and ``slot``, its place there, gapless from 0.
 
     Every order of the rows is equally likely, as far as the hash of seed and row is random. Equal
-    rows are interchangeable and nulls are values like others. Columns named ``shard`` or
+    rows are numbered and drawn one by one, and nulls are values like others. Columns named ``shard`` or
     ``slot`` are replaced. An empty table stays empty. Only key columns need to go through
     this: pass an id and join the rest, or pass whole rows to ``write_shards``.
     """
     columns = [c for c in rows.columns if c not in ("shard", "slot")]
 
     def draw(use: str) -> Column:
-        return F.xxhash64(F.lit(f"{seed}/{use}"), *columns)
+        return F.xxhash64(F.lit(f"{seed}/{use}"), "_copy", *columns)
 
     n_partitions = min(MAX_PARTITIONS, rows.count() // rows_per_partition + 1)
-    rows = rows.select(*columns, F.pmod(draw("partition"), F.lit(n_partitions)).cast("int").alias("_part"))
+    rows = number_copies(rows.select(*columns)).select("*", F.pmod(draw("partition"), F.lit(n_partitions)).cast("int").alias("_part"))
     sizes = {part: n for part, n in rows.groupBy("_part").count().collect()}
     parts = sorted(sizes)
     matrix = communication_matrix([sizes[p] for p in parts], n_shards, seed)
     bounds = rows.sparkSession.createDataFrame([(p, list(accumulate(x))) for p, x in zip(parts, matrix)],
                                                "_part int, _bounds array<long>")
-    rank = F.row_number().over(Window.partitionBy("_part").orderBy(draw("pick"), *columns))
+    rank = F.row_number().over(Window.partitionBy("_part").orderBy(draw("pick"), *columns, "_copy"))
     dealt = (rows.withColumn("_rank", rank).join(F.broadcast(bounds), "_part")
              .withColumn("shard", F.size(F.filter("_bounds", lambda b: b < F.col("_rank"))))
              .withColumn("_cell", F.pmod(draw("cell"), F.lit(n_partitions // n_shards + 1)).cast("int")))
     cells = dealt.groupBy("shard", "_cell").count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("_cell")) - F.col("count")
-    place = F.row_number().over(Window.partitionBy("shard", "_cell").orderBy(draw("slot"), *columns))
+    place = F.row_number().over(Window.partitionBy("shard", "_cell").orderBy(draw("slot"), *columns, "_copy"))
     return (dealt.withColumn("_place", place)
             .join(F.broadcast(cells.select("shard", "_cell", before.alias("_before"))), ["shard", "_cell"])
             .select(*columns, "shard", (F.col("_before") + F.col("_place") - 1).alias("slot")))
