@@ -6,14 +6,13 @@ All steps are DataFrame functions. Places count characters (code points); ends a
 from __future__ import annotations
 
 import math
+import operator
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from montelake.llm.common import stored
-
-
 #: Pattern, group that is measured, and the shortest length that counts, by kind in order.
 PATTERNS = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
@@ -23,42 +22,77 @@ PATTERNS = {
 #: Strings that the character model judges.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 _SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-_SPAN = "struct<start:int,end:int,kind:string,value:string>"
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _earlier(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each place of an array of counts, all values before it combined; 0 where there are none.
+
+    Every step of a fold copies what it has gathered, so the array is folded in about as many
+    parts as each has values, and so are the totals of the parts.
+    """
+    def fold(part: Column) -> Column:
+        return F.aggregate(part, F.array(F.lit(0)), lambda done, x: F.concat(done, F.array(combine(F.element_at(done, -1), x))))
+
+    def in_parts(values: Column) -> Column:
+        n = F.greatest(F.size(values), F.lit(1))
+        width = F.ceil(F.sqrt(n)).cast("int")
+        return F.transform(F.sequence(F.lit(1), n, width), lambda i: fold(F.slice(values, i, width)))
+
+    def joined(parts: Column) -> Column:
+        totals = F.slice(fold(F.transform(parts, lambda x: F.element_at(x, -1))), F.lit(1), F.size(parts))
+        return F.flatten(F.zip_with(parts, totals, lambda part, total: F.transform(
+            F.slice(part, F.lit(1), F.size(part) - 1), lambda x: combine(total, x))))
+
+    return _bound(_bound(values, in_parts), joined)
 
 
 def _spans(text: Column, kind: str, pattern: str, group: int, shortest: int) -> Column:
     """Leftmost matches that don't overlap, with their places, from the text between them."""
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("before"), whole.alias("whole"), value.alias("value"))
+    between = F.transform(F.split(text, pattern, -1), F.length)
+    parts = F.filter(F.arrays_zip(between.alias("before"), F.transform(whole, F.length).alias("length"), value.alias("value")),
+                     lambda x: x["length"].isNotNull())
+
+    def place(part: Column, at: Column) -> Column:
+        start = at + part["before"]
+        return F.struct(start.alias("start"), (start + part["length"]).alias("end"), F.lit(kind).alias("kind"), part["value"].alias("value"))
+
+    spans = _bound(parts, lambda p: F.zip_with(p, _earlier(F.transform(p, lambda x: x["before"] + x["length"]), operator.add), place))
+    return F.filter(spans, lambda s: F.length(s["value"]) >= shortest)
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["before"])
-        end = start + F.length(part["whole"])
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), part["value"].alias("value"))
-        found = F.when(F.length(part["value"]) >= shortest, F.concat(state["spans"], F.array(span.cast(_SPAN))))
-        return F.struct(end.alias("at"), F.coalesce(found, state["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-    spans = F.aggregate(F.filter(parts, lambda x: x["whole"].isNotNull()), start, step, lambda state: state["spans"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
+def _marked(candidates: Column, base: Column) -> Column:
+    """Each candidate as ``span``, and whether it overlaps a span of ``base`` as ``secret``.
+
+    It does if, of the base spans that start before its end, the one that reaches furthest ends after its start.
+    """
+    nothing = F.lit(None).cast("struct<start:int,end:int,kind:string,value:string>")
+    places = F.concat(
+        F.transform(candidates, lambda s: F.struct(s["end"].alias("at"), F.lit(0).alias("reach"), s.alias("span"))),
+        F.transform(base, lambda s: F.struct(s["start"].alias("at"), s["end"].alias("reach"), nothing.alias("span"))))
+    marked = _bound(F.array_sort(places), lambda p: F.zip_with(
+        p, _earlier(F.transform(p, lambda x: x["reach"]), F.greatest),
+        lambda x, reach: F.struct(x["span"].alias("span"), (reach > x["span"]["start"]).alias("secret"))))
+    return F.filter(marked, lambda x: x["span"].isNotNull())
 
 
 def find_pattern_secrets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``base`` spans of the fixed patterns and other long strings as ``candidates``."""
+    """``doc_id``, ``base`` spans of the fixed patterns, and other long strings as ``candidates`` (span, secret)."""
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                        *[_spans(text, kind, *rule).alias(kind) for kind, rule in PATTERNS.items()],
+                        F.concat(*[_spans(text, kind, *rule) for kind, rule in PATTERNS.items()]).alias("base"),
                         _spans(text, "random", CANDIDATE, 0, 20).alias("candidates"))
-    return found.select("doc_id", F.concat(*PATTERNS).alias("base"), "candidates")
-
-
-def _overlaps(span: Column) -> Column:
-    return F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
+    return found.select("doc_id", "base", _marked(F.col("candidates"), F.col("base")).alias("candidates"))
 
 
 def _pairs(value: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda i: F.substring(value, i, F.lit(2)))
+    """All pairs of neighbouring characters, those at even places first."""
+    return F.concat(*[F.regexp_extract_all(F.substring(value, first, 2 ** 31 - 1), F.lit(".."), F.lit(0)) for first in (1, 2)])
 
 
 def character_model(found: DataFrame, smoothing: float = 0.5, backing: float = 200) -> list[float]:
@@ -69,8 +103,7 @@ def character_model(found: DataFrame, smoothing: float = 0.5, backing: float = 2
     secret that hides among the ordinary strings does not vouch for itself. Only the counts of character pairs reach the driver; the alphabet bounds
     them. Without samples of both kinds every ratio is 0.
     """
-    strings = found.select("base", F.explode("candidates").alias("span")).select(
-        _overlaps(F.col("span")).alias("secret"), F.explode(_pairs(F.col("span.value"))).alias("pair"))
+    strings = found.select(F.explode("candidates").alias("found")).select("found.secret", F.explode(_pairs(F.col("found.span.value"))).alias("pair"))
     counts = {True: Counter(), False: Counter()}
     for secret, pair, n in strings.groupBy("secret", "pair").count().collect():
         counts[secret][pair] = n
@@ -95,9 +128,10 @@ def find_secrets(docs: DataFrame, ratio_per_character: float = 0.1) -> DataFrame
 
     ``base`` holds those of the fixed patterns alone. Kind ``random`` marks further long strings
     whose log-likelihood ratio exceeds ``ratio_per_character`` times their length. Null and
-    empty texts have none; repeated rows are scanned alike; other columns are ignored.
+    empty texts have none; repeated rows are scanned alike; other columns are ignored. Texts are
+    read twice, for the model and for the spans, as no found value is written anywhere in between.
     """
-    found = stored(find_pattern_secrets(docs))
+    found = find_pattern_secrets(docs)
     ratios = F.split(F.lit(",".join(f"{x:.4f}" for x in character_model(found))), ",").cast("array<double>")
 
     def ratio(value: Column) -> Column:
@@ -106,7 +140,8 @@ def find_secrets(docs: DataFrame, ratio_per_character: float = 0.1) -> DataFrame
         return F.aggregate(_pairs(value), F.lit(0.0),
                            lambda total, pair: total + F.get(ratios, place(pair, 1) * len(_SYMBOLS) + place(pair, 2)))
 
-    more = F.filter("candidates", lambda s: ~_overlaps(s) & (ratio(s["value"]) > F.length(s["value"]) * ratio_per_character))
+    more = F.transform(F.filter("candidates", lambda x: ~x["secret"] & (
+        ratio(x["span"]["value"]) > F.length(x["span"]["value"]) * ratio_per_character)), lambda x: x["span"])
     return found.select("doc_id", _in_order(F.col("base")).alias("base"), _in_order(F.concat("base", more)).alias("spans"))
 
 
