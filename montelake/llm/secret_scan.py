@@ -22,6 +22,7 @@ PATTERNS = {
 #: Strings that the character model judges.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 _SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+_SPAN = "struct<start:int,end:int,kind:string,value:string>"
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use`` of a value that is computed once, however often ``use`` names it."""
@@ -63,7 +64,9 @@ def _spans(text: Column, kind: str, pattern: str, group: int, shortest: int) ->
         return F.struct(start.alias("start"), (start + part["length"]).alias("end"), F.lit(kind).alias("kind"), part["value"].alias("value"))
 
     spans = _bound(parts, lambda p: F.zip_with(p, _earlier(F.transform(p, lambda x: x["before"] + x["length"]), operator.add), place))
-    return F.filter(spans, lambda s: F.length(s["value"]) >= shortest)
+    # most texts have no match, which one search tells
+    return F.when(F.regexp_like(text, F.lit(pattern)), F.filter(spans, lambda s: F.length(s["value"]) >= shortest)).otherwise(
+        F.array().cast(f"array<{_SPAN}>"))
 
 
 def _marked(candidates: Column, base: Column) -> Column:
@@ -71,7 +74,7 @@ def _marked(candidates: Column, base: Column) -> Column:
 
     It does if, of the base spans that start before its end, the one that reaches furthest ends after its start.
     """
-    nothing = F.lit(None).cast("struct<start:int,end:int,kind:string,value:string>")
+    nothing = F.lit(None).cast(_SPAN)
     places = F.concat(
         F.transform(candidates, lambda s: F.struct(s["end"].alias("at"), F.lit(0).alias("reach"), s.alias("span"))),
         F.transform(base, lambda s: F.struct(s["start"].alias("at"), s["end"].alias("reach"), nothing.alias("span"))))
