@@ -24,6 +24,7 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 _SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _SPAN = "struct<start:int,end:int,kind:string,value:string>"
 
+
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use`` of a value that is computed once, however often ``use`` names it."""
     return F.transform(F.array(value), use)[0]
