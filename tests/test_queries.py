@@ -4,8 +4,8 @@ import pytest
 
 from oracle import assert_same_rows, duck
 from montelake.plans import (
-    audited, diagnostics, estimates, incremental, keyed, lake_audit, lake_files, landing, orchestration, quality, refresh_jobs,
-    restatements, run_report, runs, samples, secrets, serving_changes, submitted, table_jobs,
+    audited, capacity, diagnostics, estimates, incremental, keyed, lake_audit, lake_files, landing, orchestration, quality,
+    refresh_jobs, restatements, run_report, runs, samples, secrets, serving_changes, submitted, table_jobs,
 )
 from montelake.streaming import jobs as stream_jobs
 
@@ -42,6 +42,7 @@ CASES = [
     (orchestration.stage_order_violations_query, orchestration.STAGE_ORDER_VIOLATIONS_SQL),
     (orchestration.publish_latency_query, orchestration.PUBLISH_LATENCY_SQL),
     (orchestration.core_seconds_per_day_query, orchestration.CORE_SECONDS_PER_DAY_SQL),
+    (capacity.core_shortage_periods_query, capacity.CORE_SHORTAGE_PERIODS_SQL),
     (orchestration.retry_delay_check_query, orchestration.RETRY_DELAY_CHECK_SQL),
     (orchestration.owner_activity_summary_query, orchestration.OWNER_ACTIVITY_SUMMARY_SQL),
     (lake_audit.latest_snapshot_per_table_query, lake_audit.LATEST_SNAPSHOT_PER_TABLE_SQL),
