@@ -7,10 +7,15 @@ represented by its anchor, the short word sequence in it with the smallest hash.
 have equal anchors, so only windows whose anchor occurs in two documents can repeat.
 
 Neighbouring windows with one anchor form a stretch. A stretch that an earlier document has
-too is repeated as a whole. Only the first document with a stretch compares its single windows,
-with those of other first documents: the smallest ``doc_id`` of a window is always among them.
-Smallest ids are plain aggregates, which combine before the shuffle however often a passage
-repeats.
+too is repeated as a whole. Only the first document with a stretch is compared in part, with
+other first documents: the smallest ``doc_id`` of a window is always among them.
+
+This comparison uses suffix automata. The anchors divide the reference into shards, and as equal
+windows share an anchor, a stretch only has to meet the shard of its own. Each shard is read by
+ascending ``doc_id``: a document's stretches run through the automaton of all earlier documents,
+which gives the longest match at every word, and are then added to it. An automaton holds at most
+``shard_words`` words. The windows of anchors with more, such as those of a passage that very many
+documents quote, are compared by their hashes, which needs no memory for a shard.
 """
 
 from __future__ import annotations
@@ -21,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from montelake.llm.common import Batches, map_batches, stored, texts_by_row
+from montelake.llm.suffix_automaton import SuffixAutomaton
 from montelake.llm.words import Words, sliding_minima, split_words
 
 ROW = ["doc_id", "text_key"]
@@ -72,7 +78,55 @@ def _emit_stretches(min_words: int, anchor_words: int):
                 first = np.nonzero(new)[0]
                 n = np.diff(np.append(first, len(starts)))
                 starts, text = starts[first], text[first]
-                yield _spans_batch(batch, words, starts, text, n, words.ranges(starts, starts + n + min_words - 1))
+                found = _spans_batch(batch, words, starts, text, n, words.ranges(starts, starts + n + min_words - 1))
+                yield found.append_column("anchor", pa.array(anchors[first].view(np.int64)))
+    return run
+
+
+def _emit_words(min_words: int):
+    """The text of every stretch, from its first to its last word."""
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            spans = batch.column("spans")
+            for words in split_words(batch.column("text")):
+                for i, offset in enumerate(words.offsets[:-1]):
+                    row = words.first_row + i
+                    start, n, anchor = spans[row].values.flatten()
+                    first = start.to_numpy().astype(np.int64) + offset
+                    last = first + n.to_numpy() + min_words - 2
+                    texts = [words.data[a:b].tobytes() for a, b in zip(words.starts[first], words.ends[last])]
+                    same = pa.array(np.full(len(first), row))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id").take(same), batch.column("text_key").take(same), start, anchor,
+                         pa.array(texts, pa.binary())], ["doc_id", "text_key", "start", "anchor", "words"])
+    return run
+
+
+def _match_earlier(min_words: int):
+    """Runs of windows that an earlier document of the same shard has; rows come by anchor and ``doc_id``."""
+    def run(batches: Batches) -> Batches:
+        shard, doc, earlier, own = None, None, SuffixAutomaton(), []
+        for batch in batches:
+            rows, starts, counts = [], [], []
+            columns = [batch.column(c).to_pylist() for c in ("anchor", "doc_id", "start", "words")]
+            for row, (anchor, doc_id, start, text) in enumerate(zip(*columns)):
+                if anchor != shard:
+                    shard, doc, earlier, own = anchor, doc_id, SuffixAutomaton(), []
+                elif doc_id != doc:
+                    for words in own:
+                        earlier.add(words)
+                    doc, own = doc_id, []
+                own.append(text.split())
+                ends = np.nonzero(np.array(earlier.matches(own[-1])) >= min_words)[0]
+                for part in np.split(ends, np.nonzero(np.diff(ends) > 1)[0] + 1):
+                    if len(part):
+                        rows.append(row)
+                        starts.append(start + int(part[0]) - min_words + 1)
+                        counts.append(len(part))
+            picked = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(picked), batch.column("text_key").take(picked),
+                 pa.array(starts, pa.int32()), pa.array(counts, pa.int32())], ["doc_id", "text_key", "start", "n"])
     return run
 
 
@@ -126,7 +180,7 @@ def _cut(min_words: int):
     return run
 
 
-def remove_repeated_spans(docs: DataFrame, min_words: int = 50, anchor_words: int = 15) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, min_words: int = 50, anchor_words: int = 15, shard_words: int = 100_000) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and the kept words of every row, joined by one space.
 
     Null and empty texts have no words. A row without ``doc_id`` has no place in the order: it
@@ -143,14 +197,27 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 50, anchor_words: in
     per_row = (anchors.join(_in_several_documents(anchors, "anchor"), "anchor")
                .groupBy(*ROW).agg(F.collect_set("anchor").alias("anchors")))
     stretches = map_batches(known.join(per_row, ROW).select(*ROW, "text", "anchors"),
-                            _emit_stretches(min_words, anchor_words), _SPANS)
+                            _emit_stretches(min_words, anchor_words), f"{_SPANS}, anchor long")
     first = stretches.groupBy("hash").agg(F.min("doc_id").alias("first_doc"))
-    stretches = stored(stretches.join(first, "hash").select(*ROW, "start", "n", (F.col("doc_id") > F.col("first_doc")).alias("repeated")))
-
-    owned = stretches.where("NOT repeated").groupBy(*ROW).agg(spans)
-    windows = map_batches(known.join(owned, ROW).select(*ROW, "text", "spans"), _emit_windows(min_words), _SPANS)
+    stretches = stored(stretches.join(first, "hash")
+                       .select(*ROW, "start", "n", "anchor", (F.col("doc_id") > F.col("first_doc")).alias("repeated")))
+
+    owned = stretches.where("NOT repeated")
+    shards = (owned.groupBy("anchor").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
+                                          F.sum(F.col("n") + min_words - 1).alias("size"))
+              .where("first_doc < last_doc").select("anchor", (F.col("size") > shard_words).alias("crowded")))
+    owned = owned.join(shards, "anchor")
+
+    few = owned.where("NOT crowded").groupBy(*ROW).agg(F.collect_list(F.struct("start", "n", "anchor")).alias("spans"))
+    parts = map_batches(known.join(few, ROW).select(*ROW, "text", "spans"), _emit_words(min_words),
+                        "doc_id long, text_key long, start int, anchor long, words binary")
+    matched = map_batches(parts.repartition("anchor").sortWithinPartitions("anchor", "doc_id"), _match_earlier(min_words),
+                          "doc_id long, text_key long, start int, n int")
+
+    many = owned.where("crowded").groupBy(*ROW).agg(spans)
+    windows = map_batches(known.join(many, ROW).select(*ROW, "text", "spans"), _emit_windows(min_words), _SPANS)
     windows = windows.join(_in_several_documents(windows, "hash"), "hash").where("doc_id > first_doc")
-    repeated = (stretches.where("repeated").select(*ROW, "start", "n").union(windows.select(*ROW, "start", "n"))
+    repeated = (stretches.where("repeated").select(*ROW, "start", "n").union(matched).union(windows.select(*ROW, "start", "n"))
                 .groupBy(*ROW).agg(spans))
     return map_batches(known.join(repeated, ROW, "left").select("doc_id", "text", "spans")
                        .union(unknown.select("doc_id", "text", F.lit(None).cast("array<struct<start:int,n:int>>"))),
