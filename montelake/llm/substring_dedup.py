@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from montelake.llm.common import Batches, map_batches, stored, texts_by_row
 from montelake.llm.suffix_automaton import SuffixAutomaton
 from montelake.llm.words import Words, sliding_minima, split_words
+from montelake.operators.joins import SALTS
 
 ROW = ["doc_id", "text_key"]
 
@@ -216,7 +217,10 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 50, anchor_words: in
 
     many = owned.where("crowded").groupBy(*ROW).agg(spans)
     windows = map_batches(known.join(many, ROW).select(*ROW, "text", "spans"), _emit_windows(min_words), _SPANS)
-    windows = windows.join(_in_several_documents(windows, "hash"), "hash").where("doc_id > first_doc")
+    # a window that very many documents have is dealt over SALTS tasks
+    firsts = _in_several_documents(windows, "hash").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = windows.withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"), F.lit(SALTS)).cast("int"))
+    windows = dealt.join(firsts, ["hash", "salt"]).where("doc_id > first_doc")
     repeated = (stretches.where("repeated").select(*ROW, "start", "n").union(matched).union(windows.select(*ROW, "start", "n"))
                 .groupBy(*ROW).agg(spans))
     return map_batches(known.join(repeated, ROW, "left").select("doc_id", "text", "spans")
