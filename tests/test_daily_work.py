@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from montelake.plans import activity, incremental, layout, samples, serving_changes
+from montelake.plans import activity, capacity, incremental, layout, samples, serving_changes
 from montelake.plans.estimates import load, run_estimates
 from montelake.sources.jdbc import derby_memory_target, overwrite_jdbc, read_jdbc
 from montelake.sources.tables import Table, read_table
@@ -123,3 +123,12 @@ def test_reports_on_empty_tables(spark, sf0001, tmp_path, query):
     for name in ("events", "lineitem"):
         load(spark, sf0001, name).limit(0).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
     assert query(spark, str(tmp_path)).collect() == []
+
+
+def test_core_shortages_of_overlapping_tries(spark):
+    tries = [(0, 10, 6), (4, 8, 4), (8, 12, 4), (12, 15, 9), (20, 21, 8), (30, 30, 64), (31, None, 64)]
+    attempts = spark.createDataFrame(tries, "s long, e long, total_executor_cores int").selectExpr(
+        "timestamp_seconds(s) start_date", "timestamp_seconds(e) end_date", "total_executor_cores")
+    found = capacity.core_shortage_periods(attempts).selectExpr(
+        "unix_seconds(started_at)", "unix_seconds(ended_at)", "peak_cores", "n_tries", "missing_core_seconds").collect()
+    assert sorted(map(tuple, found)) == [(4, 10, 10, 3, 12.0), (12, 15, 9, 1, 3.0)]
