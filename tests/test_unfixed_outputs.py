@@ -3,6 +3,8 @@
 import hashlib
 import json
 import math
+import random
+from collections import defaultdict
 
 import duckdb
 from pyspark.sql import functions as F
@@ -259,6 +261,28 @@ def test_a_trial_index_counts_once_for_a_pair_of_runs(spark):
     assert [tuple(r) for r in diagnostics.seed_reuse_detection(trials).collect()] == [(1, 2, 1)]
 
 
+def test_seed_reuse_compares_runs_by_many_trial_indexes_at_once(spark):
+    # made-up draws: 20 runs repeat one stream of 640 points
+    trials = spark.range(20 * 640).selectExpr("id AS trial_id", "id % 20 AS run_id", "id div 20 AS seq", "(id div 20) / 640 AS x", "0.5D AS y")
+    assert diagnostics._repeated_draws(trials).count() == 20 * 10
+    assert {tuple(r)[2] for r in diagnostics.seed_reuse_detection(trials).collect()} == {640}
+
+
+def test_seed_reuse_equals_a_comparison_of_all_draws(spark):
+    # made-up draws from few points, so that runs repeat several of them at one trial index
+    rng = random.Random(5)
+    rows = [(i, rng.randrange(30), rng.randrange(-70, 140), rng.choice([0.0, -0.0, 0.25, 0.5, None, float("nan")]), rng.choice([0.1, 0.2]))
+            for i in range(6000)]
+    points = defaultdict(set)
+    for _, run, seq, x, y in rows:
+        if x is not None and x == x:
+            points[run].add((seq, x, y))
+    want = {(a, b): len({seq for seq, _, _ in points[a] & points[b]}) for a in points for b in points if a < b}
+    trials = spark.createDataFrame(rows + rows[:500], "trial_id long, run_id long, seq long, x double, y double")
+    got = {(r.run_a, r.run_b): r.n_matching for r in diagnostics.seed_reuse_detection(trials).collect()}
+    assert got == {pair: n for pair, n in want.items() if n}
+
+
 def test_nested_nullability_is_no_schema_drift(spark):
     def schema(nullable, kind="long"):
         inner = f'{{"type":"struct","fields":[{{"name":"b","type":"{kind}","nullable":{nullable},"metadata":{{}}}}]}}'
